@@ -67,3 +67,20 @@ __all__ = [
     "nan_to_null",
     "with_balance_features",
 ]
+
+
+def _nn(name: str) -> str:
+    return f"nanvl({name}, CAST(NULL AS DOUBLE))"
+
+
+# The same four features as SQL over ``__THIS__``, for a feature stage that is
+# saved and loaded with a fitted pipeline.
+FEATURE_SQL = (
+    "SELECT *, "
+    f"({_nn('newbalanceOrig')} + {_nn('amount')}) - {_nn('oldbalanceOrg')} AS errorBalanceOrig, "
+    f"({_nn('oldbalanceDest')} + {_nn('amount')}) - {_nn('newbalanceDest')} AS errorBalanceDest, "
+    f"CAST(CASE WHEN {_nn('newbalanceOrig')} <= {EMPTY_ACCOUNT_LIMIT} THEN 1 ELSE 0 END AS TINYINT) AS is_account_empty, "
+    f"CAST(CASE WHEN ({_nn('oldbalanceDest')} + {_nn('amount')}) - {_nn('newbalanceDest')} > {SUSPICIOUS_DEST_ERROR} "
+    "THEN 1 ELSE 0 END AS TINYINT) AS is_error_destiny_suspicious "
+    "FROM __THIS__"
+)
