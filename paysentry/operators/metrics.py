@@ -9,7 +9,9 @@ high. A single ordered window would run in one task, so the distinct scores
 are cut into ordered buckets at approximate quantile boundaries; running sums
 are taken per bucket in parallel and offset by the totals of the higher
 buckets, a table of at most (groups x buckets) rows. The result is exact: the
-buckets only decide where work is split, not what is counted.
+buckets only decide where work is split, not what is counted. The bucket
+boundaries (at most ``buckets - 1`` numbers) are the only values brought to
+the driver.
 """
 
 from __future__ import annotations
@@ -98,6 +100,16 @@ def classification_summary(df: DataFrame, label: str, predicted: Column, probabi
     )
 
 
+def _bisect_right(x: Column, bounds: list[float], lo: int, hi: int) -> Column:
+    """Number of sorted ``bounds`` that are <= x, as a balanced CASE tree (depth log2 n)."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(x >= F.lit(bounds[mid]), _bisect_right(x, bounds, mid + 1, hi)).otherwise(
+        _bisect_right(x, bounds, lo, mid)
+    )
+
+
 def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per group and distinct score: pos, neg, and cum_pos / cum_neg at scores >= it.
 
@@ -109,15 +121,14 @@ def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), buckets:
         F.count_if(lab == 1).cast("bigint").alias("pos"),
         F.count_if(lab == 0).cast("bigint").alias("neg"),
     )
+    # The distinct-score table is used three times (boundaries, running sums,
+    # bucket totals); it is written once to the shared checkpoint folder.
+    per_score = per_score.checkpoint(eager=True)
     levels = [i / buckets for i in range(1, buckets)]
-    if levels:
-        # Bucket k holds the scores below exactly k boundaries; highest scores are bucket 0.
-        bounds = per_score.select(F.percentile_approx(score, levels, 10000)).scalar()
-        bucket = sum(
-            (F.when(F.get(bounds, i) > F.col(score), 1).otherwise(0) for i in range(len(levels))), F.lit(0)
-        )
-    else:
-        bucket = F.lit(0)
+    bounds = per_score.agg(F.percentile_approx(score, levels, 10000)).first()[0] if levels else None
+    bounds = sorted({b for b in (bounds or []) if b is not None})
+    # Bucket k holds the scores below exactly k boundaries; the highest scores are bucket 0.
+    bucket = F.lit(len(bounds)) - _bisect_right(F.col(score), bounds, 0, len(bounds))
     keyed = per_score.withColumn("_bucket", bucket.cast("int"))
 
     inner = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(score).desc()).rowsBetween(
