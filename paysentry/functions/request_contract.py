@@ -19,7 +19,7 @@ A body that is not one JSON object fails as ``body`` with every field NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysentry.schema import MESSAGE_FIELDS
@@ -49,54 +49,53 @@ def _in_int_range(x: Column) -> Column:
     return (x >= F.lit(INT_MIN)) & (x <= F.lit(INT_MAX))
 
 
-def step_value(v: Column) -> Column:
-    """The step as INT when it passes, else NULL."""
-    kind = _kind(v)
-    text = _get(v, "string")
-    # Variant decimals drop trailing zeros, so an integral decimal prints without a point.
+def with_checked_fields(df: DataFrame, body_col: str = "body") -> DataFrame:
+    """Append each field's typed value (NULL unless it passes) and ``bad_fields`` in contract order.
+
+    The body is parsed once into a column, and each field's JSON kind and text
+    are taken once, so no value is parsed or inspected twice per row.
+    """
+    parsed = df.withColumn("__body", parse_body(F.col(body_col)))
+    p = F.col("__body")
+    staged = parsed.withColumns(
+        {
+            "__is_object": p.isNotNull() & p.getField("_corrupt").isNull(),
+            **{f"__kind_{n}": _kind(p.getField(n)) for n in MESSAGE_FIELDS},
+            **{f"__text_{n}": _get(p.getField(n), "string") for n in MESSAGE_FIELDS},
+            **{f"__double_{n}": _get(p.getField(n), "double") for n in MESSAGE_FIELDS if n not in ("type",)},
+        }
+    )
+    values = {
+        "step": _step_from(F.col("__kind_step"), F.col("__text_step"), F.col("__double_step")),
+        "type": F.when(F.col("__kind_type") == "STRING", F.col("__text_type")),
+        "amount": _positive(_number_from(F.col("__kind_amount"), F.col("__text_amount"), F.col("__double_amount"))),
+    }
+    for n in MESSAGE_FIELDS[3:]:
+        values[n] = _number_from(F.col(f"__kind_{n}"), F.col(f"__text_{n}"), F.col(f"__double_{n}"))
+    is_object = F.col("__is_object")
+    typed = staged.withColumns({n: F.when(is_object, v) for n, v in values.items()})
+    field_errors = F.filter(
+        F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in MESSAGE_FIELDS]), lambda x: x.isNotNull()
+    )
+    checked = typed.withColumn("bad_fields", F.when(is_object, field_errors).otherwise(F.array(F.lit("body"))))
+    return checked.drop(*[c for c in checked.columns if c.startswith("__")])
+
+
+def _step_from(kind: Column, text: Column, dbl: Column) -> Column:
     integral_decimal = F.when(kind.startswith("DECIMAL") & text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
-    dbl = _get(v, "double")
     integral_double = F.when(
         (kind == "DOUBLE") & ~F.isnan(dbl) & (F.abs(dbl) <= F.lit(float(2**53))) & (dbl == F.floor(dbl)),
         dbl.cast("bigint"),
     )
     digits = F.when((kind == "STRING") & text.rlike(_DIGITS), text.try_cast("bigint"))
-    value = F.coalesce(F.when(kind == "BIGINT", _get(v, "bigint")), integral_decimal, integral_double, digits)
+    value = F.coalesce(F.when(kind == "BIGINT", text.try_cast("bigint")), integral_decimal, integral_double, digits)
     return F.when(_in_int_range(value), value.cast("int"))
 
 
-def type_value(v: Column) -> Column:
-    return F.when(_kind(v) == "STRING", _get(v, "string"))
-
-
-def number_value(v: Column) -> Column:
-    """A JSON number (NaN included) or a decimal-number string, as DOUBLE; else NULL."""
-    kind = _kind(v)
+def _number_from(kind: Column, text: Column, dbl: Column) -> Column:
     numeric = (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE")
-    text = _get(v, "string")
-    return F.when(numeric, _get(v, "double")).when(
-        (kind == "STRING") & text.rlike(_DECIMAL), text.try_cast("double")
-    )
+    return F.when(numeric, dbl).when((kind == "STRING") & text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def amount_value(v: Column) -> Column:
-    x = number_value(v)
+def _positive(x: Column) -> Column:
     return F.when(~F.isnan(x) & (x > F.lit(0.0)), x)
-
-
-def checked_fields(parsed: Column) -> dict[str, Column]:
-    """Typed value of each field (NULL unless it passes), plus ``bad_fields`` in contract order."""
-    is_object = parsed.isNotNull() & parsed.getField("_corrupt").isNull()
-    values = {
-        "step": step_value(parsed.getField("step")),
-        "type": type_value(parsed.getField("type")),
-        "amount": amount_value(parsed.getField("amount")),
-    }
-    for name in MESSAGE_FIELDS[3:]:
-        values[name] = number_value(parsed.getField(name))
-    values = {k: F.when(is_object, v) for k, v in values.items()}
-    field_errors = F.filter(
-        F.array(*[F.when(values[name].isNull(), F.lit(name)) for name in MESSAGE_FIELDS]), lambda x: x.isNotNull()
-    )
-    bad = F.when(is_object, field_errors).otherwise(F.array(F.lit("body")))
-    return {**values, "bad_fields": bad}

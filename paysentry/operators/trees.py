@@ -225,9 +225,18 @@ def sigmoid(margin: Column) -> Column:
 
 
 def with_margin(df: DataFrame, model: TreeEnsemble, margin_col: str = "margin") -> DataFrame:
-    """Append the model margin; inline for small ensembles, vectorised otherwise."""
+    """Append the model margin; inline for small ensembles, vectorised otherwise.
+
+    The derived features are computed once into temporary columns, so each
+    split compares a column instead of re-evaluating the feature arithmetic.
+    """
     if model.node_count <= INLINE_NODE_LIMIT:
-        return df.withColumn(margin_col, model.margin_column())
+        derived = {name: expr for name, expr in feature_values().items() if name not in MODEL_FEATURES[:6]}
+        staged = df.withColumns({f"__feature_{name}": expr for name, expr in derived.items()})
+        values = {name: F.col(name) for name in MODEL_FEATURES[:6]}
+        values.update({name: F.col(f"__feature_{name}") for name in derived})
+        scored = staged.withColumn(margin_col, model.margin_column(values))
+        return scored.drop(*[f"__feature_{name}" for name in derived])
     features = model.features
     tmp = [f"__x_{i}" for i in range(len(features))]
     values = feature_values()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions import decisions as D
-from paysentry.functions.request_contract import checked_fields, parse_body
+from paysentry.functions.request_contract import with_checked_fields
 from paysentry.operators.repeats import repeated_payloads
 from paysentry.operators.trees import TreeEnsemble, with_probability
 from paysentry.schema import MESSAGE_FIELDS
@@ -32,13 +32,8 @@ def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id with valid, bad_fields and the typed fields."""
-    checked = checked_fields(parse_body(F.col("body")))
-    typed = requests.select(
-        "request_id",
-        "received_at",
-        *[checked[name].alias(name) for name in MESSAGE_FIELDS],
-        checked["bad_fields"].alias("bad_fields"),
-    ).withColumn("valid", F.size("bad_fields") == 0)
+    typed = with_checked_fields(requests.select("request_id", "received_at", "body"), "body").drop("body")
+    typed = typed.withColumn("valid", F.size("bad_fields") == 0)
     # Repeated log lines are identical rows: keep one per id, after parsing.
     return typed.dropDuplicates(["request_id"]).select(*VALIDATED_COLUMNS)
 
