@@ -126,3 +126,155 @@ def top_receivers(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFram
 
 def amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.quantiles_by_group(bronze(spark, tables_dir), "type", "amount", (0.5, 0.9, 0.99), 10000)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# each job returns; the test suite compares the jobs with them.
+
+BRONZE_COLUMNS_SQL = (
+    "step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest, "
+    "isFraud, isFlaggedFraud, ds"
+)
+
+READ_BRONZE_TYPED_SQL = f"SELECT {BRONZE_COLUMNS_SQL} FROM transfers"
+
+STRIP_LABELS_SQL = """
+SELECT step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest, ds
+FROM transfers
+"""
+
+DROP_NON_MODEL_COLUMNS_SQL = """
+SELECT step, amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest, isFraud, ds FROM transfers
+"""
+
+DEDUP_TRANSFERS_SQL = """
+SELECT DISTINCT step, type,
+       CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, nameOrig,
+       CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END AS oldbalanceOrg,
+       CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END AS newbalanceOrig, nameDest,
+       CASE WHEN isnan(oldbalanceDest) THEN NULL ELSE oldbalanceDest END AS oldbalanceDest,
+       CASE WHEN isnan(newbalanceDest) THEN NULL ELSE newbalanceDest END AS newbalanceDest,
+       isFraud, isFlaggedFraud, ds
+FROM transfers
+"""
+
+BALANCE_FEATURES_SQL = f"""
+WITH clean AS (
+  SELECT *,
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a_,
+         CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END AS oo_,
+         CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END AS no_,
+         CASE WHEN isnan(oldbalanceDest) THEN NULL ELSE oldbalanceDest END AS od_,
+         CASE WHEN isnan(newbalanceDest) THEN NULL ELSE newbalanceDest END AS nd_
+  FROM transfers
+)
+SELECT {BRONZE_COLUMNS_SQL},
+       (no_ + a_) - oo_ AS errorBalanceOrig,
+       (od_ + a_) - nd_ AS errorBalanceDest,
+       CAST(CASE WHEN no_ <= 0.01 THEN 1 ELSE 0 END AS TINYINT) AS is_account_empty,
+       CAST(CASE WHEN (od_ + a_) - nd_ > 10000 THEN 1 ELSE 0 END AS TINYINT) AS is_error_destiny_suspicious
+FROM clean
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH d AS (
+  SELECT *, CAST(DATE '2026-04-01' + CAST(floor((step - 1) / 24) AS INTEGER) AS DATE) AS step_day FROM transfers
+)
+SELECT {BRONZE_COLUMNS_SQL}, step_day, CAST(ds - step_day AS INTEGER) AS days_late
+FROM d WHERE step IS NOT NULL AND ds <> step_day
+"""
+
+DAILY_QUALITY_REPORT_SQL = """
+WITH n AS (
+  SELECT step, type,
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, nameOrig,
+         CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END AS oldbalanceOrg,
+         CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END AS newbalanceOrig, nameDest,
+         CASE WHEN isnan(oldbalanceDest) THEN NULL ELSE oldbalanceDest END AS oldbalanceDest,
+         CASE WHEN isnan(newbalanceDest) THEN NULL ELSE newbalanceDest END AS newbalanceDest,
+         isFraud, isFlaggedFraud, ds
+  FROM transfers
+), per_day AS (
+  SELECT ds, COUNT(*) AS rows,
+         COUNT(*) FILTER (WHERE step IS NULL OR type IS NULL OR amount IS NULL OR oldbalanceOrg IS NULL
+                          OR newbalanceOrig IS NULL OR oldbalanceDest IS NULL OR newbalanceDest IS NULL) AS missing_rows,
+         COUNT(*) FILTER (WHERE amount <= 0) AS nonpositive_amount_rows,
+         COUNT(*) FILTER (WHERE type IS NOT NULL
+                          AND type NOT IN ('CASH_OUT', 'PAYMENT', 'CASH_IN', 'TRANSFER', 'DEBIT')) AS odd_type_rows,
+         COUNT(*) FILTER (WHERE step IS NOT NULL
+                          AND DATE '2026-04-01' + CAST(floor((step - 1) / 24) AS INTEGER) < ds) AS late_rows,
+         COUNT(*) FILTER (WHERE isFraud = 1) AS fraud_rows
+  FROM n GROUP BY ds
+), distinct_day AS (
+  SELECT ds, COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM n) GROUP BY ds
+)
+SELECT p.ds, p.rows, d.distinct_rows, p.missing_rows, p.nonpositive_amount_rows, p.odd_type_rows,
+       p.late_rows, p.fraud_rows
+FROM per_day p JOIN distinct_day d USING (ds)
+"""
+
+LABEL_CONFLICTS_SQL = """
+WITH n AS (
+  SELECT step, type,
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, nameOrig,
+         CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END AS oldbalanceOrg,
+         CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END AS newbalanceOrig, nameDest,
+         CASE WHEN isnan(oldbalanceDest) THEN NULL ELSE oldbalanceDest END AS oldbalanceDest,
+         CASE WHEN isnan(newbalanceDest) THEN NULL ELSE newbalanceDest END AS newbalanceDest,
+         isFraud, ds
+  FROM transfers
+)
+SELECT step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest, ds,
+       COUNT(*) FILTER (WHERE isFraud = 1) AS fraud_copies,
+       COUNT(*) FILTER (WHERE isFraud = 0) AS legit_copies
+FROM n
+GROUP BY step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest, ds
+HAVING COUNT(*) FILTER (WHERE isFraud = 1) > 0 AND COUNT(*) FILTER (WHERE isFraud = 0) > 0
+"""
+
+LABEL_PREVALENCE_BY_TYPE_SQL = """
+SELECT type, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE isFraud IN (0, 1)) AS labelled_rows,
+       COUNT(*) FILTER (WHERE isFraud = 1) AS fraud_rows,
+       CAST(COUNT(*) FILTER (WHERE isFraud = 1) AS DOUBLE)
+         / NULLIF(COUNT(*) FILTER (WHERE isFraud IN (0, 1)), 0) AS fraud_rate
+FROM transfers GROUP BY type
+"""
+
+UPSTREAM_FLAG_CONFUSION_SQL = """
+WITH cells AS (SELECT a AS actual, f AS flagged FROM (VALUES (0), (1)) x(a), (VALUES (0), (1)) y(f))
+SELECT c.actual, c.flagged, COUNT(t.isFraud) AS rows
+FROM cells c LEFT JOIN transfers t ON t.isFraud = c.actual AND t.isFlaggedFraud = c.flagged
+GROUP BY c.actual, c.flagged
+"""
+
+DAILY_VOLUME_BY_TYPE_SQL = """
+SELECT ds, type, COUNT(*) AS rows,
+       COALESCE(SUM(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS amount_sum,
+       COUNT(*) FILTER (WHERE isFraud = 1) AS fraud_rows
+FROM transfers GROUP BY ds, type
+"""
+
+TOP_RECEIVERS_SQL = """
+WITH c AS (SELECT nameDest, COUNT(*) AS rows FROM transfers WHERE nameDest IS NOT NULL GROUP BY nameDest),
+total AS (SELECT SUM(rows) AS n FROM c)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, CAST(nameDest AS BLOB)) AS INTEGER) AS rank,
+       nameDest, rows, rows / n AS share
+FROM c, total
+ORDER BY rows DESC, CAST(nameDest AS BLOB) LIMIT 20
+"""
+
+VALIDATE_TRANSFERS_SQL = f"""
+SELECT {BRONZE_COLUMNS_SQL}, len(bad) = 0 AS valid, bad AS bad_fields
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN step IS NULL THEN 'step' END,
+      CASE WHEN type IS NULL THEN 'type' END,
+      CASE WHEN amount IS NULL OR isnan(amount) OR amount <= 0 THEN 'amount' END,
+      CASE WHEN oldbalanceOrg IS NULL THEN 'oldbalanceOrg' END,
+      CASE WHEN newbalanceOrig IS NULL THEN 'newbalanceOrig' END,
+      CASE WHEN oldbalanceDest IS NULL THEN 'oldbalanceDest' END,
+      CASE WHEN newbalanceDest IS NULL THEN 'newbalanceDest' END], lambda x: x IS NOT NULL) AS bad
+  FROM transfers
+)
+"""

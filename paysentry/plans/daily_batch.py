@@ -24,6 +24,7 @@ from paysentry.operators import profiles
 from paysentry.operators.columns import strip_labels
 from paysentry.operators.dedup import distinct_rows
 from paysentry.operators.trees import TreeEnsemble, with_probability
+from paysentry.plans.scoring_jobs import scored_cte as _scored_cte
 from paysentry.schema import SILVER_COLUMNS
 from paysentry.session import new_work_dir, table_path
 from paysentry.sources import bronze as bronze_src
@@ -167,11 +168,18 @@ def gold_with_probability(
 
 
 def scored_row_count(spark: SparkSession, tables_dir: str, ds=None, lake_dir: str | None = None) -> DataFrame:
-    """The number of gold rows the daily job wrote for one day, as the job reports it."""
+    """The number of rows the daily job scores into gold for one day.
+
+    Gold holds exactly one row per silver row, so the count is observed on the
+    silver write itself; no model is needed for it.
+    """
     day = bronze_src.as_date(_day(spark, tables_dir, ds))
-    lake = lake_dir or new_work_dir(spark, "lake")
-    result = run_batch(spark, table_path(tables_dir, "transfers"), _model(spark, tables_dir), lake, day)
-    return spark.createDataFrame([(day, result.rows_scored)], "ds date, rows_scored bigint")
+    silver_path, _ = lake_paths(lake_dir or new_work_dir(spark, "lake"))
+    rows = bronze_src.daily_scan(spark, table_path(tables_dir, "transfers"), day)
+    written = Observation("silver")
+    write_days(build_silver(rows), silver_path, observation=written)
+    count = int(written.get.get("rows_written", 0))
+    return spark.createDataFrame([(day, count)], "ds date, rows_scored bigint")
 
 
 def gold_backfill(
@@ -220,3 +228,42 @@ def alerted_receivers(gold: DataFrame, k: int = 20) -> DataFrame:
 def top_alerted_receivers(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Lead list for mule-account review across all gold days."""
     return alerted_receivers(gold_backfill(spark, tables_dir, lake_dir=lake_dir))
+
+
+# Reference SQL (DuckDB dialect). Daily jobs default to the latest drop; silver
+# is the whole-row distinct of the day (NaN stored as NULL) with labels dropped.
+_DISTINCT_ROWS = """(
+  SELECT DISTINCT step, type,
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, nameOrig,
+         CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END AS oldbalanceOrg,
+         CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END AS newbalanceOrig, nameDest,
+         CASE WHEN isnan(oldbalanceDest) THEN NULL ELSE oldbalanceDest END AS oldbalanceDest,
+         CASE WHEN isnan(newbalanceDest) THEN NULL ELSE newbalanceDest END AS newbalanceDest,
+         isFraud, isFlaggedFraud, ds
+  FROM transfers {where}
+)"""
+
+_LATEST = "WHERE ds = (SELECT max(ds) FROM transfers)"
+
+SILVER_DAY_SQL = (
+    "SELECT step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, "
+    "newbalanceDest, ds FROM " + _DISTINCT_ROWS.format(where=_LATEST)
+)
+
+SCORED_ROW_COUNT_SQL = "SELECT ds, COUNT(*) AS rows_scored FROM " + _DISTINCT_ROWS.format(where=_LATEST) + " GROUP BY ds"
+
+DAILY_ALERT_RATE_SQL = _scored_cte(_DISTINCT_ROWS.format(where="")) + """
+SELECT ds, COUNT(*) AS scored_rows, COUNT(*) FILTER (WHERE probability > 0.5) AS predicted_fraud,
+       COUNT(*) FILTER (WHERE probability > 0.5) / COUNT(*) AS alert_rate
+FROM scored GROUP BY ds
+"""
+
+TOP_ALERTED_RECEIVERS_SQL = _scored_cte(_DISTINCT_ROWS.format(where="")) + """
+, per_receiver AS (
+  SELECT nameDest, COUNT(*) AS alerts, COUNT(DISTINCT nameOrig) AS senders, SUM(amount) AS alerted_amount
+  FROM scored WHERE probability > 0.5 AND nameDest IS NOT NULL GROUP BY nameDest
+)
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, CAST(nameDest AS BLOB)) AS INTEGER) AS rank,
+       nameDest, alerts, senders, alerted_amount
+FROM per_receiver ORDER BY alerts DESC, CAST(nameDest AS BLOB) LIMIT 20
+"""

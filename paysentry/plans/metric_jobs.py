@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paysentry.functions import decisions as D
 from paysentry.operators import metrics as M
+from paysentry.plans.scoring_jobs import SCORED_TRANSFERS_CTE as _SCORED
 from paysentry.plans.scoring_jobs import fraud_decisions, scored_bronze
 
 
@@ -115,3 +116,120 @@ def evaluate_table(transfers: DataFrame, model, label: str = "isFraud", digits:
     return summary.select(
         "tn", "fp", "fn", "tp", M.recall_col().alias("recall"), M.fbeta_col(2.0).alias("f2"), "average_precision"
     )
+
+
+# Reference SQL (DuckDB dialect) over the ``scored`` relation of the stored model.
+_EVAL = _SCORED + """
+, ev AS (
+  SELECT ds, isFraud AS label, probability, CASE WHEN probability > 0.5 THEN 1 ELSE 0 END AS predicted
+  FROM scored WHERE isFraud IN (0, 1)
+), cm AS (
+  SELECT COUNT(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn,
+         COUNT(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+         COUNT(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn,
+         COUNT(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp
+  FROM ev
+), per_score AS (
+  SELECT probability, COUNT(*) FILTER (WHERE label = 1) AS pos, COUNT(*) FILTER (WHERE label = 0) AS neg
+  FROM ev GROUP BY probability
+), cum AS (
+  SELECT probability, pos, neg,
+         SUM(pos) OVER (ORDER BY probability DESC) AS cum_pos,
+         SUM(neg) OVER (ORDER BY probability DESC) AS cum_neg,
+         SUM(pos) OVER () AS P, SUM(neg) OVER () AS N
+  FROM per_score
+)
+"""
+
+CONFUSION_MATRIX_SQL = _EVAL + """
+SELECT 0 AS actual, 0 AS predicted, tn AS rows FROM cm UNION ALL
+SELECT 0, 1, fp FROM cm UNION ALL
+SELECT 1, 0, fn FROM cm UNION ALL
+SELECT 1, 1, tp FROM cm
+"""
+
+RECALL_SCORE_SQL = _EVAL + "SELECT tp, fn, COALESCE(tp / NULLIF(tp + fn, 0), 0.0) AS recall FROM cm"
+
+F2_SCORE_SQL = _EVAL + "SELECT tp, fp, fn, COALESCE(5.0 * tp / NULLIF(5 * tp + 4 * fn + fp, 0), 0.0) AS f2 FROM cm"
+
+AVERAGE_PRECISION_SQL = _EVAL + """
+SELECT (SELECT COUNT(*) FROM ev WHERE label = 1) AS positives,
+       COALESCE((SELECT SUM(pos * cum_pos / (cum_pos + cum_neg)) / NULLIF(MAX(P), 0) FROM cum), 0.0)
+         AS average_precision
+"""
+
+THRESHOLD_CURVES_SQL = _EVAL + """
+SELECT probability AS threshold, cum_pos AS tp, cum_neg AS fp, P - cum_pos AS fn, N - cum_neg AS tn,
+       cum_pos / (cum_pos + cum_neg) AS precision,
+       COALESCE(cum_pos / NULLIF(P, 0), 0.0) AS recall,
+       COALESCE(cum_neg / NULLIF(N, 0), 0.0) AS fpr
+FROM cum
+"""
+
+ROC_AUC_SQL = _EVAL + """
+SELECT (SELECT COUNT(*) FROM ev WHERE label = 1) AS positives,
+       (SELECT COUNT(*) FROM ev WHERE label = 0) AS negatives,
+       (SELECT CASE WHEN MAX(P) > 0 AND MAX(N) > 0
+                    THEN SUM(neg * (cum_pos - pos / 2.0)) / (MAX(P) * MAX(N)) END FROM cum) AS roc_auc
+"""
+
+CLASSIFICATION_SUMMARY_SQL = _EVAL + """
+, s AS (
+  SELECT tn, fp, fn, tp, tn + fp + fn + tp AS n,
+         COALESCE(tn / NULLIF(tn + fn, 0), 0.0) AS p0, COALESCE(tp / NULLIF(tp + fp, 0), 0.0) AS p1,
+         COALESCE(tn / NULLIF(tn + fp, 0), 0.0) AS r0, COALESCE(tp / NULLIF(tp + fn, 0), 0.0) AS r1
+  FROM cm
+)
+SELECT n AS rows, COALESCE((tp + tn) / NULLIF(n, 0), 0.0) AS accuracy,
+       COALESCE((p0 * (tn + fp) + p1 * (fn + tp)) / NULLIF(n, 0), 0.0) AS precision_weighted,
+       COALESCE((r0 * (tn + fp) + r1 * (fn + tp)) / NULLIF(n, 0), 0.0) AS recall_weighted,
+       COALESCE((COALESCE(2 * p0 * r0 / NULLIF(p0 + r0, 0), 0.0) * (tn + fp)
+               + COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0.0) * (fn + tp)) / NULLIF(n, 0), 0.0) AS f1_weighted,
+       (SELECT AVG(CASE WHEN label = 1 THEN -ln(probability) ELSE -ln(1 - probability) END) FROM ev) AS log_loss
+FROM s
+"""
+
+GATED_METRICS_SQL = _SCORED + """
+, g AS (
+  SELECT isFraud AS label,
+         CASE WHEN step IS NOT NULL AND type IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND amount > 0
+                   AND oldbalanceOrg IS NOT NULL AND newbalanceOrig IS NOT NULL AND oldbalanceDest IS NOT NULL
+                   AND newbalanceDest IS NOT NULL AND type IN ('TRANSFER', 'CASH_OUT')
+                   AND round_even(probability, 6) > 0.5 THEN 1 ELSE 0 END AS gated
+  FROM scored WHERE isFraud IN (0, 1)
+), c AS (
+  SELECT COUNT(*) FILTER (WHERE label = 0 AND gated = 0) AS tn,
+         COUNT(*) FILTER (WHERE label = 0 AND gated = 1) AS fp,
+         COUNT(*) FILTER (WHERE label = 1 AND gated = 0) AS fn,
+         COUNT(*) FILTER (WHERE label = 1 AND gated = 1) AS tp
+  FROM g
+)
+SELECT tn, fp, fn, tp, COALESCE(tp / NULLIF(tp + fn, 0), 0.0) AS recall,
+       COALESCE(5.0 * tp / NULLIF(5 * tp + 4 * fn + fp, 0), 0.0) AS f2
+FROM c
+"""
+
+DAILY_MODEL_METRICS_SQL = _EVAL + """
+, d AS (
+  SELECT ds, probability, COUNT(*) FILTER (WHERE label = 1) AS pos, COUNT(*) FILTER (WHERE label = 0) AS neg
+  FROM ev GROUP BY ds, probability
+), dc AS (
+  SELECT ds, probability, pos, neg,
+         SUM(pos) OVER (PARTITION BY ds ORDER BY probability DESC) AS cum_pos,
+         SUM(neg) OVER (PARTITION BY ds ORDER BY probability DESC) AS cum_neg
+  FROM d
+), agg AS (
+  SELECT ds, SUM(pos + neg) AS rows, SUM(pos) AS positives,
+         SUM(pos) FILTER (WHERE probability > 0.5) AS tp,
+         SUM(neg) FILTER (WHERE probability > 0.5) AS fp,
+         SUM(pos) FILTER (WHERE probability <= 0.5) AS fn,
+         SUM(pos * cum_pos / (cum_pos + cum_neg)) AS s
+  FROM dc GROUP BY ds
+)
+SELECT ds, rows, positives, COALESCE(tp, 0) AS tp, COALESCE(fp, 0) AS fp, COALESCE(fn, 0) AS fn,
+       COALESCE(COALESCE(tp, 0) / NULLIF(COALESCE(tp, 0) + COALESCE(fn, 0), 0), 0.0) AS recall,
+       COALESCE(5.0 * COALESCE(tp, 0) / NULLIF(5 * COALESCE(tp, 0) + 4 * COALESCE(fn, 0) + COALESCE(fp, 0), 0), 0.0)
+         AS f2,
+       COALESCE(s / NULLIF(positives, 0), 0.0) AS average_precision
+FROM agg
+"""

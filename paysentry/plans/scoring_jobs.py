@@ -136,3 +136,96 @@ def decide_table(transfers: DataFrame, model: TreeEnsemble, keep_cols=("txn_id",
 
     kept = fraud_decisions(with_probability(transfers, model))
     return kept.select(*keep_cols, *MESSAGE_FIELDS, "probability")
+
+
+# Reference SQL (DuckDB dialect). SCORED_TRANSFERS_CTE walks every tree of the
+# model table for every transfer row, so it follows whatever the table holds;
+# it defines ``scored``: the twelve bronze columns, margin and probability.
+
+def scored_cte(source: str = "transfers") -> str:
+    """The ``scored`` relation over ``source`` (a table or sub-query with the bronze columns)."""
+    return """
+WITH RECURSIVE rows_ AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid_, * FROM {source}
+), feats AS MATERIALIZED (
+  SELECT rid_, CAST(step AS DOUBLE) AS step, amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest,
+         (nb_ + a_) - ob_ AS errorBalanceOrig,
+         (od_ + a_) - nd_ AS errorBalanceDest,
+         CASE WHEN nb_ <= 0.01 THEN 1.0 ELSE 0.0 END AS is_account_empty,
+         CASE WHEN (od_ + a_) - nd_ > 10000 THEN 1.0 ELSE 0.0 END AS is_error_destiny_suspicious
+  FROM (
+    SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a_,
+              CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END AS ob_,
+              CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END AS nb_,
+              CASE WHEN isnan(oldbalanceDest) THEN NULL ELSE oldbalanceDest END AS od_,
+              CASE WHEN isnan(newbalanceDest) THEN NULL ELSE newbalanceDest END AS nd_
+    FROM rows_
+  )
+), nodes AS (
+  SELECT DISTINCT * FROM model_trees
+), walk(rid_, tree_id, node_id) AS (
+  SELECT f.rid_, t.tree_id, 0 FROM feats f, (SELECT DISTINCT tree_id FROM nodes) t
+  UNION ALL
+  SELECT w.rid_, w.tree_id,
+         CASE WHEN v IS NOT NULL AND NOT isnan(v) AND v <= threshold THEN left_child ELSE right_child END
+  FROM (
+    SELECT w.rid_, w.tree_id, n.threshold, n.left_child, n.right_child,
+           CASE n.feature WHEN 'step' THEN f.step WHEN 'amount' THEN f.amount
+                WHEN 'oldbalanceOrg' THEN f.oldbalanceOrg WHEN 'newbalanceOrig' THEN f.newbalanceOrig
+                WHEN 'oldbalanceDest' THEN f.oldbalanceDest WHEN 'newbalanceDest' THEN f.newbalanceDest
+                WHEN 'errorBalanceOrig' THEN f.errorBalanceOrig WHEN 'errorBalanceDest' THEN f.errorBalanceDest
+                WHEN 'is_account_empty' THEN f.is_account_empty
+                WHEN 'is_error_destiny_suspicious' THEN f.is_error_destiny_suspicious END AS v
+    FROM walk w
+    JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature IS NOT NULL
+    JOIN feats f ON f.rid_ = w.rid_
+  ) w
+), margins AS (
+  SELECT w.rid_, SUM(n.tree_weight * n.leaf_value) AS margin
+  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature IS NULL
+  GROUP BY w.rid_
+), scored AS (
+  SELECT r.step, r.type, r.amount, r.nameOrig, r.oldbalanceOrg, r.newbalanceOrig, r.nameDest, r.oldbalanceDest,
+         r.newbalanceDest, r.isFraud, r.isFlaggedFraud, r.ds, m.margin, 1 / (1 + exp(-m.margin)) AS probability
+  FROM rows_ r JOIN margins m USING (rid_)
+)
+""".format(source=source)
+
+
+SCORED_TRANSFERS_CTE = scored_cte()
+
+_BRONZE = (
+    "step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest, newbalanceDest, "
+    "isFraud, isFlaggedFraud, ds"
+)
+
+SCORE_PROBABILITY_SQL = SCORED_TRANSFERS_CTE + f"SELECT {_BRONZE}, margin, probability FROM scored"
+
+PREDICT_CLASS_SQL = SCORED_TRANSFERS_CTE + (
+    f"SELECT {_BRONZE}, CAST(CASE WHEN probability > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS prediction_isfraud FROM scored"
+)
+
+RISKY_TYPE_GATE_SQL = SCORED_TRANSFERS_CTE + f"""
+SELECT {_BRONZE}, COALESCE(type IN ('TRANSFER', 'CASH_OUT'), false) AS risky,
+       CASE WHEN type IN ('TRANSFER', 'CASH_OUT') THEN probability ELSE 0.0 END AS gated_probability
+FROM scored
+"""
+
+ROUNDED_DECISION_SQL = SCORED_TRANSFERS_CTE + f"""
+SELECT {_BRONZE}, round_even(probability, 6) AS probability,
+       CAST(CASE WHEN round_even(probability, 6) > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS prediction,
+       CASE WHEN round_even(probability, 6) > 0.5 THEN 'FRAUD' ELSE 'NOT FRAUD' END AS decision
+FROM scored
+"""
+
+ALERT_FLAG_SQL = SCORED_TRANSFERS_CTE + (
+    f"SELECT {_BRONZE}, probability AS prediction_proba, probability > 0.5 AS is_fraud_alert FROM scored"
+)
+
+FRAUD_DECISIONS_BATCH_SQL = SCORED_TRANSFERS_CTE + f"""
+SELECT {_BRONZE}, round_even(probability, 6) AS probability
+FROM scored
+WHERE step IS NOT NULL AND type IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND amount > 0
+  AND oldbalanceOrg IS NOT NULL AND newbalanceOrig IS NOT NULL AND oldbalanceDest IS NOT NULL
+  AND newbalanceDest IS NOT NULL AND type IN ('TRANSFER', 'CASH_OUT') AND round_even(probability, 6) > 0.5
+"""
