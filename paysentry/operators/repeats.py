@@ -37,8 +37,8 @@ def repeated_payloads(
     """
     ids = F.struct(*id_cols)
     keyed = df.select(*id_cols, time_col, *payload_key(F.col(payload)))
-    # Rows repeated under one id (log copies) count once.
-    per_id = keyed.dropDuplicates(id_cols)
+    # Rows repeated under one id are copies (equal in every column): count them once.
+    per_id = keyed.distinct()
     groups = (
         per_id.groupBy("_digest", "_bytes")
         .agg(
@@ -60,8 +60,7 @@ def repeated_payloads(
         (texts["_id"] == lookup["first_id"]) & (texts["_digest"] == lookup["_digest"]) & (texts["_bytes"] == lookup["_bytes"]),
         "inner",
     )
-    # The first id may appear on several identical log lines; keep one.
-    one = joined.dropDuplicates(["first_id"])
-    return one.select(
+    # The first id may sit on several identical log lines; those rows are equal.
+    return joined.select(
         F.col("_payload").alias(payload), "copies", "first_id", "last_id", "first_time", "last_time"
-    )
+    ).distinct()

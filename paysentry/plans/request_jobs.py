@@ -34,8 +34,10 @@ def validate(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id with valid, bad_fields and the typed fields."""
     typed = with_checked_fields(requests.select("request_id", "received_at", "body"), "body").drop("body")
     typed = typed.withColumn("valid", F.size("bad_fields") == 0)
-    # Repeated log lines are identical rows: keep one per id, after parsing.
-    return typed.dropDuplicates(["request_id"]).select(*VALIDATED_COLUMNS)
+    # Rows sharing a request_id are copies of one log line, so after parsing
+    # they are equal in every column: a whole-row hash distinct keeps one per
+    # id, with map-side partial aggregation and no sort.
+    return typed.select(*VALIDATED_COLUMNS).distinct()
 
 
 def decide(valid_requests: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -114,3 +116,12 @@ def request_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("first_time").alias("first_received_at"),
         F.col("last_time").alias("last_received_at"),
     )
+
+
+# Reference SQL (DuckDB dialect): retries grouped by the exact body text.
+REQUEST_RETRIES_SQL = """
+WITH ids AS (SELECT DISTINCT request_id, received_at, body FROM decision_requests WHERE body IS NOT NULL)
+SELECT body, COUNT(DISTINCT request_id) AS requests, MIN(request_id) AS first_request_id,
+       MAX(request_id) AS last_request_id, MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
+FROM ids GROUP BY body HAVING COUNT(DISTINCT request_id) >= 2
+"""

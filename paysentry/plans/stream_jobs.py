@@ -207,3 +207,11 @@ def stream_hourly_alert_counts(spark: SparkSession, tables_dir: str, work_dir: s
     query.awaitTermination()
     return spark.read.parquet(out).select("hour_start", "records", "alerts")
 
+
+
+# Reference SQL (DuckDB dialect): redeliveries grouped by the exact payload bytes.
+MESSAGE_REDELIVERIES_SQL = """
+SELECT decode(value) AS payload, COUNT(*) AS records, MIN(timestamp) AS first_timestamp, MAX(timestamp) AS last_timestamp
+FROM transfer_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value HAVING COUNT(*) >= 2
+"""

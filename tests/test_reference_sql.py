@@ -12,6 +12,8 @@ from paysentry.plans import bronze_jobs as B
 from paysentry.plans import daily_batch as D
 from paysentry.plans import training_jobs as T
 from paysentry.plans import metric_jobs as M
+from paysentry.plans import request_jobs as R
+from paysentry.plans import stream_jobs as J
 from paysentry.plans import scoring_jobs as S
 
 BRONZE_CASES = [
@@ -31,6 +33,8 @@ BRONZE_CASES = [
     ("silver_day", D.silver_day, D.SILVER_DAY_SQL),
     ("scored_row_count", D.scored_row_count, D.SCORED_ROW_COUNT_SQL),
     ("training_frame", T.training_frame, T.TRAINING_FRAME_SQL),
+    ("request_retries", R.request_retries, R.REQUEST_RETRIES_SQL),
+    ("message_redeliveries", J.message_redeliveries, J.MESSAGE_REDELIVERIES_SQL),
 ]
 
 MODEL_CASES = [
