@@ -13,6 +13,7 @@ from paysentry.plans import daily_batch as D
 from paysentry.plans import training_jobs as T
 from paysentry.plans import metric_jobs as M
 from paysentry.plans import request_jobs as R
+from paysentry.plans import risk_signals as RS
 from paysentry.plans import stream_jobs as J
 from paysentry.plans import scoring_jobs as S
 
@@ -35,6 +36,9 @@ BRONZE_CASES = [
     ("training_frame", T.training_frame, T.TRAINING_FRAME_SQL),
     ("request_retries", R.request_retries, R.REQUEST_RETRIES_SQL),
     ("message_redeliveries", J.message_redeliveries, J.MESSAGE_REDELIVERIES_SQL),
+    ("receiver_fan_in", RS.receiver_fan_in_job, RS.RECEIVER_FAN_IN_SQL),
+    ("sender_velocity", RS.sender_velocity_job, RS.SENDER_VELOCITY_SQL),
+    ("account_drains", RS.account_drains_job, RS.ACCOUNT_DRAINS_SQL),
 ]
 
 MODEL_CASES = [
