@@ -30,6 +30,16 @@ def normalize_missing(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct over all columns with NULL and NaN merged in doubles."""
-    return normalize_missing(df).distinct()
+def distinct_rows(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+    """Whole-row distinct over all columns with NULL and NaN merged in doubles.
+
+    With ``cluster_by``, rows are range-partitioned on those columns instead of
+    hashed on the whole row. Equal rows have equal keys, so the distinct needs
+    no further shuffle, and each output partition covers a contiguous key
+    range: written partitioned by the first key (a day), each task writes one
+    or two folders instead of one file per day.
+    """
+    normal = normalize_missing(df)
+    if cluster_by:
+        normal = normal.repartitionByRange(*cluster_by)
+    return normal.distinct()

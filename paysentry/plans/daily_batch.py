@@ -47,9 +47,13 @@ def lake_paths(lake_dir: str) -> tuple[str, str]:
     return f"{lake_dir}/silver", f"{lake_dir}/gold"
 
 
+# Range keys for the silver distinct: the day first, so output files follow days.
+SILVER_CLUSTER = ["ds", "step", "nameOrig"]
+
+
 def build_silver(bronze_rows: DataFrame) -> DataFrame:
     """Whole-row distinct (labels still included), then the labels removed."""
-    return strip_labels(distinct_rows(bronze_rows)).select(*SILVER_COLUMNS)
+    return strip_labels(distinct_rows(bronze_rows, SILVER_CLUSTER)).select(*SILVER_COLUMNS)
 
 
 def score_silver(silver: DataFrame, model: TreeEnsemble, run_ts: dt.datetime, keep_probability: bool = False) -> DataFrame:

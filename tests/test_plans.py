@@ -46,3 +46,11 @@ def test_request_body_parsed_once(spark, tables):
     validated = request_jobs.validate(request_jobs.read_requests(spark, tables))
     assert optimized(validated).count("from_json") == 1
     assert "SortAggregate" not in executed(validated)
+
+
+def test_silver_distinct_has_one_range_exchange(spark, tables):
+    from paysentry.plans.daily_batch import build_silver
+
+    plan = executed(build_silver(bronze_jobs.bronze(spark, tables)))
+    assert plan.count("Exchange") == 1
+    assert "rangepartitioning(ds" in plan
