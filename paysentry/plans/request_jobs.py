@@ -95,7 +95,10 @@ def daily_decision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = with_probability(validated, stored_model(spark, tables_dir))
     valid, risky = F.col("valid"), D.is_risky("type")
     fraud = valid & risky & (D.rounded_probability(F.col("probability")) > F.lit(0.5))
-    return scored.groupBy(F.to_date("received_at").alias("day")).agg(
+    # The UTC calendar day, whatever the session's time zone.
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    day = F.to_date(F.to_utc_timestamp(F.col("received_at"), session_tz))
+    return scored.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(~valid).cast("bigint").alias("rejected"),
         F.count_if(valid & ~risky).cast("bigint").alias("rule_answers"),

@@ -79,3 +79,15 @@ def test_decisions_follow_rule_and_model(spark, tables):
     assert got[3].note is None and got[3].prediction in (0, 1)
     assert got[3].probability == round(got[3].probability, 6)
     assert all(r.status == "SUCCESS" for r in got.values())
+
+
+def test_decision_days_are_utc_in_any_session_zone(spark, tables):
+    from paysentry.plans.request_jobs import daily_decision_counts
+
+    utc = sorted(tuple(r) for r in daily_decision_counts(spark, tables).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = sorted(tuple(r) for r in daily_decision_counts(spark, tables).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == shifted
