@@ -71,8 +71,8 @@ def canon(value):
         return float(f"{value:.10g}")
     if isinstance(value, (list, tuple)):
         return tuple(canon(v) for v in value)
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 
