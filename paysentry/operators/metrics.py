@@ -8,7 +8,8 @@ distinct score, the number of positives and negatives scoring at least that
 high. A single ordered window would run in one task, so the distinct scores
 are cut into ordered buckets at approximate quantile boundaries; running sums
 are taken per bucket in parallel and offset by the totals of the higher
-buckets, a table of at most (groups x buckets) rows. The result is exact: the
+buckets, a table of at most (groups x buckets) rows. The bucket count grows
+with the number of distinct scores, so one task's window stays bounded. The result is exact: the
 buckets only decide where work is split, not what is counted. The bucket
 boundaries (at most ``buckets - 1`` numbers) are the only values brought to
 the driver.
@@ -20,6 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Distinct scores per bucket the window of one task should hold, and a cap on buckets.
+SCORES_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 10_000
 
 
 def _zero_if_null(c: Column) -> Column:
@@ -110,7 +114,7 @@ def _bisect_right(x: Column, bounds: list[float], lo: int, hi: int) -> Column:
     )
 
 
-def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), buckets: int | None = None) -> DataFrame:
     """Per group and distinct score: pos, neg, and cum_pos / cum_neg at scores >= it.
 
     Also carries the group totals ``P`` and ``N``.
@@ -124,6 +128,9 @@ def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), buckets:
     # The distinct-score table is used three times (boundaries, running sums,
     # bucket totals); it is written once to the shared checkpoint folder.
     per_score = per_score.checkpoint(eager=True)
+    if buckets is None:
+        distinct_scores = per_score.count()
+        buckets = min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-distinct_scores // SCORES_PER_BUCKET)))
     levels = [i / buckets for i in range(1, buckets)]
     bounds = per_score.agg(F.percentile_approx(score, levels, 10000)).first()[0] if levels else None
     bounds = sorted({b for b in (bounds or []) if b is not None})

@@ -7,7 +7,7 @@ input split before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions.features import nan_to_null
@@ -139,7 +139,7 @@ def top_counts(df: DataFrame, key: str, k: int = 20, count_name: str = "rows") -
     counts = present.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
     total = present.select(F.count(F.lit(1))).scalar()
     top = counts.orderBy(F.col(count_name).desc(), F.col(key).asc()).limit(k)
-    rank = F.row_number().over(_rank_window(count_name, key))
+    rank = F.row_number().over(rank_window(count_name, key))
     return top.select(
         rank.cast("int").alias("rank"),
         F.col(key),
@@ -148,10 +148,8 @@ def top_counts(df: DataFrame, key: str, k: int = 20, count_name: str = "rows") -
     )
 
 
-def _rank_window(count_name: str, key: str):
-    from pyspark.sql import Window
-
-    # Over at most k rows left after the take-ordered step.
+def rank_window(count_name: str, key: str):
+    """Rank order by count descending, key ascending; used only over a top-k result."""
     return Window.orderBy(F.col(count_name).desc(), F.col(key).asc())
 
 

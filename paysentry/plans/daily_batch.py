@@ -28,7 +28,7 @@ from paysentry.plans.scoring_jobs import scored_cte as _scored_cte
 from paysentry.schema import SILVER_COLUMNS
 from paysentry.session import new_work_dir, table_path
 from paysentry.sources import bronze as bronze_src
-from paysentry.sources.lake import read_days, write_days
+from paysentry.sources.lake import cluster_by_day, read_days, write_days
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +47,14 @@ def lake_paths(lake_dir: str) -> tuple[str, str]:
     return f"{lake_dir}/silver", f"{lake_dir}/gold"
 
 
-# Range keys for the silver distinct: the day first, so output files follow days.
-SILVER_CLUSTER = ["ds", "step", "nameOrig"]
-
-
 def build_silver(bronze_rows: DataFrame) -> DataFrame:
-    """Whole-row distinct (labels still included), then the labels removed."""
-    return strip_labels(distinct_rows(bronze_rows, SILVER_CLUSTER)).select(*SILVER_COLUMNS)
+    """Whole-row distinct (labels still included), then the labels removed.
+
+    The distinct is a hash aggregate with a map-side partial step, so even a
+    group of copies holding a large share of all rows collapses before the
+    shuffle.
+    """
+    return strip_labels(distinct_rows(bronze_rows)).select(*SILVER_COLUMNS)
 
 
 def score_silver(silver: DataFrame, model: TreeEnsemble, run_ts: dt.datetime, keep_probability: bool = False) -> DataFrame:
@@ -93,7 +94,11 @@ def run_batch(
         rows = bronze_src.read_bronze(spark, bronze_path)
         days = None
 
-    write_days(build_silver(rows), silver_path)
+    silver_rows = build_silver(rows)
+    if days is None:
+        # Many days at once: keep each task's output to a run of days.
+        silver_rows = cluster_by_day(silver_rows)
+    write_days(silver_rows, silver_path)
 
     silver = read_days(spark, silver_path, SILVER_COLUMNS, days=days)
     silver = silver.withColumn("ds", F.col("ds").cast("date"))
@@ -221,7 +226,7 @@ def alerted_receivers(gold: DataFrame, k: int = 20) -> DataFrame:
     )
     top = per_receiver.orderBy(F.col("alerts").desc(), F.col("nameDest").asc()).limit(k)
     return top.select(
-        F.row_number().over(profiles._rank_window("alerts", "nameDest")).cast("int").alias("rank"),
+        F.row_number().over(profiles.rank_window("alerts", "nameDest")).cast("int").alias("rank"),
         "nameDest",
         "alerts",
         F.col("senders").cast("bigint").alias("senders"),

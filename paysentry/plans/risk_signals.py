@@ -48,11 +48,18 @@ def receiver_fan_in(df: DataFrame, min_senders: int = 3) -> DataFrame:
 def sender_velocity(df: DataFrame, min_transfers: int = 3) -> DataFrame:
     """Senders making at least ``min_transfers`` transfers within one hour (step)."""
     present = df.where(F.col("nameOrig").isNotNull() & F.col("step").isNotNull())
-    per_hour = present.groupBy("nameOrig", "step").agg(
-        F.count(F.lit(1)).alias("transfers"),
-        F.coalesce(F.sum(nan_to_null(F.col("amount"))), F.lit(0.0)).alias("amount_sum"),
-        F.count_distinct("nameDest").alias("receivers"),
-        F.count_if(F.col("isFraud") == 1).cast("bigint").alias("fraud_rows"),
+    # Two plain aggregations instead of a mixed distinct one, which Spark would
+    # expand by copying every row before the shuffle.
+    per_pair = present.groupBy("nameOrig", "step", "nameDest").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(nan_to_null(F.col("amount"))).alias("amount"),
+        F.count_if(F.col("isFraud") == 1).alias("fraud"),
+    )
+    per_hour = per_pair.groupBy("nameOrig", "step").agg(
+        F.sum("n").cast("bigint").alias("transfers"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_sum"),
+        F.count("nameDest").alias("receivers"),
+        F.sum("fraud").cast("bigint").alias("fraud_rows"),
     )
     return per_hour.where(F.col("transfers") >= min_transfers).select(
         "nameOrig", "step", "transfers", "amount_sum", F.col("receivers").cast("bigint"), "fraud_rows"

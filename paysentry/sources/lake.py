@@ -27,6 +27,17 @@ def write_days(df: DataFrame, path: str, partition_col: str = "ds", observation:
     )
 
 
+def cluster_by_day(df: DataFrame, partition_col: str = "ds") -> DataFrame:
+    """Range-partition rows by day, then by a hash of the whole row, before a many-day write.
+
+    Each task then holds a contiguous run of days, so a write partitioned by
+    day makes about one file per task instead of one per task and day; the
+    row hash splits even a very large day evenly across tasks. The hash is
+    deterministic, so a retried task gets the same rows.
+    """
+    return df.repartitionByRange(F.col(partition_col), F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def read_days(spark: SparkSession, path: str, columns: list[str], partition_col: str = "ds", days=None) -> DataFrame:
     """Read a layer back in the given column order, optionally only some days."""
     df = spark.read.parquet(path)

@@ -48,9 +48,14 @@ def test_request_body_parsed_once(spark, tables):
     assert "SortAggregate" not in executed(validated)
 
 
-def test_silver_distinct_has_one_range_exchange(spark, tables):
+def test_silver_distinct_combines_copies_before_the_shuffle(spark, tables):
     from paysentry.plans.daily_batch import build_silver
-
-    plan = executed(build_silver(bronze_jobs.bronze(spark, tables)))
-    assert plan.count("Exchange") == 1
-    assert "rangepartitioning(ds" in plan
+    from paysentry.sources.lake import cluster_by_day
+
+    silver = build_silver(bronze_jobs.bronze(spark, tables))
+    plan = executed(silver)
+    assert plan.count("Exchange") == 1 and "hashpartitioning" in plan
+    # The partial aggregate sits below the exchange.
+    assert plan.index("Exchange") < plan.rindex("HashAggregate")
+    clustered = executed(cluster_by_day(silver))
+    assert "rangepartitioning(ds" in clustered and clustered.count("Exchange") == 2
