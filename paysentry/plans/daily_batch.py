@@ -219,16 +219,21 @@ def daily_alert_rate(spark: SparkSession, tables_dir: str, lake_dir: str | None
 def alerted_receivers(gold: DataFrame, k: int = 20) -> DataFrame:
     """Receivers collecting the most alerts: alerts, distinct senders and money, top ``k``."""
     alerts = gold.where((F.col("prediction_isfraud") == 1) & F.col("nameDest").isNotNull())
-    per_receiver = alerts.groupBy("nameDest").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.count_distinct("nameOrig").alias("senders"),
+    # (receiver, sender) pairs first, then receivers: two partial-aggregated
+    # steps instead of a mixed distinct aggregate that copies every row.
+    per_pair = alerts.groupBy("nameDest", "nameOrig").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
+    per_receiver = per_pair.groupBy("nameDest").agg(
+        F.sum("n").alias("alerts"),
+        F.count("nameOrig").alias("senders"),
         F.sum("amount").alias("alerted_amount"),
     )
     top = per_receiver.orderBy(F.col("alerts").desc(), F.col("nameDest").asc()).limit(k)
     return top.select(
         F.row_number().over(profiles.rank_window("alerts", "nameDest")).cast("int").alias("rank"),
         "nameDest",
-        "alerts",
+        F.col("alerts").cast("bigint").alias("alerts"),
         F.col("senders").cast("bigint").alias("senders"),
         F.col("alerted_amount").cast("double").alias("alerted_amount"),
     )
