@@ -150,12 +150,15 @@ def _run_alert_service(
         # First run: stop cleanly once some micro-batches have committed.
         records = topic_src.read_records_stream(spark, folder=folder, max_files_per_trigger=per_trigger)
         query = S.start_alert_stream(records, model, writer, checkpoint, {"processingTime": "0 seconds"})
-        while True:
+        deadline = time.monotonic() + 600
+        while query.isActive and time.monotonic() < deadline:
             done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-            if len(done) >= stop_after_batches or not query.isActive:
+            if len(done) >= stop_after_batches:
                 break
             time.sleep(0.2)
         query.stop()
+        if query.exception() is not None:
+            raise RuntimeError(f"alert stream failed before the restart: {query.exception()}")
     records = topic_src.read_records_stream(spark, folder=folder, max_files_per_trigger=per_trigger)
     query = S.start_alert_stream(records, model, writer, checkpoint, {"availableNow": True})
     query.awaitTermination()
