@@ -56,6 +56,7 @@ def _tree(rows):
 
 
 def test_integrity_check_flags_broken_trees(spark):
+    # Deliberately broken trees, made up for the test.
     rows = _tree(
         [
             # tree 0: fine, depth 1
