@@ -78,6 +78,53 @@ def account_drains(df: DataFrame, empty_limit: float = 0.01) -> DataFrame:
     )
 
 
+def mule_chains(df: DataFrame, hours: int = 24) -> DataFrame:
+    """Receivers of labelled fraud that send money on within ``hours`` hours.
+
+    Output per (mule, step_in): fraud transfers received in that hour and their
+    amount, and the mule's own transfers in steps step_in .. step_in + hours
+    with their amount and how many were cash-outs.
+
+    Both sides are first aggregated per (account, hour), so a busy account is
+    one row per hour. Each fraud hour is then expanded to the ``hours + 1``
+    hours of its window and equi-joined to the outgoing hours: the fan-out is
+    bounded by the window length, never by how many transfers share an
+    account, and no pairs of individual transfers are formed.
+    """
+    amount = nan_to_null(F.col("amount"))
+    fraud_in = (
+        df.where((F.col("isFraud") == 1) & F.col("nameDest").isNotNull() & F.col("step").isNotNull())
+        .groupBy(F.col("nameDest").alias("mule"), F.col("step").alias("step_in"))
+        .agg(F.count(F.lit(1)).alias("fraud_in"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("fraud_amount"))
+    )
+    out_hours = (
+        df.where(F.col("nameOrig").isNotNull() & F.col("step").isNotNull())
+        .groupBy(F.col("nameOrig").alias("mule"), F.col("step").alias("step_out"))
+        .agg(
+            F.count(F.lit(1)).alias("n_out"),
+            F.coalesce(F.sum(amount), F.lit(0.0)).alias("amount_out"),
+            F.count_if(F.col("type") == "CASH_OUT").alias("cash_out"),
+        )
+    )
+    # BIGINT so a window near the top of the INT range cannot overflow.
+    start = F.col("step_in").cast("bigint")
+    windows = fraud_in.withColumn("step_out", F.explode(F.sequence(start, start + F.lit(hours))))
+    out_hours = out_hours.withColumn("step_out", F.col("step_out").cast("bigint"))
+    joined = windows.join(out_hours, ["mule", "step_out"], "left")
+    return joined.groupBy("mule", "step_in").agg(
+        F.first("fraud_in").cast("bigint").alias("fraud_in"),
+        F.first("fraud_amount").alias("fraud_amount"),
+        F.coalesce(F.sum("n_out"), F.lit(0)).cast("bigint").alias("onward_transfers"),
+        F.coalesce(F.sum("amount_out"), F.lit(0.0)).alias("onward_amount"),
+        F.coalesce(F.sum("cash_out"), F.lit(0)).cast("bigint").alias("onward_cash_outs"),
+    )
+
+
+def mule_chains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mule signal: fraud receivers and what they send on within a day."""
+    return mule_chains(bronze(spark, tables_dir))
+
+
 def receiver_fan_in_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mule-account signal: receivers reached by several distinct senders in one drop."""
     return receiver_fan_in(bronze(spark, tables_dir))
@@ -122,3 +169,21 @@ SELECT ds, type, COUNT(*) AS rows, COUNT(*) FILTER (WHERE drained) AS drained_ro
        COUNT(*) FILTER (WHERE NOT drained AND isFraud = 1) AS other_fraud_rows
 FROM t GROUP BY ds, type
 """
+
+MULE_CHAINS_SQL = """
+WITH fraud_in AS (
+  SELECT nameDest AS mule, step AS step_in, COUNT(*) AS fraud_in,
+         COALESCE(SUM(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS fraud_amount
+  FROM transfers WHERE isFraud = 1 AND nameDest IS NOT NULL AND step IS NOT NULL
+  GROUP BY nameDest, step
+), onward AS (
+  SELECT f.mule, f.step_in, COUNT(t.step) AS onward_transfers,
+         COALESCE(SUM(t.amount) FILTER (WHERE NOT isnan(t.amount)), 0.0) AS onward_amount,
+         COUNT(t.step) FILTER (WHERE t.type = 'CASH_OUT') AS onward_cash_outs
+  FROM fraud_in f
+  LEFT JOIN transfers t ON t.nameOrig = f.mule AND t.step BETWEEN f.step_in AND f.step_in + 24
+  GROUP BY f.mule, f.step_in
+)
+SELECT f.mule, f.step_in, f.fraud_in, f.fraud_amount, o.onward_transfers, o.onward_amount, o.onward_cash_outs
+FROM fraud_in f JOIN onward o USING (mule, step_in)
+"""

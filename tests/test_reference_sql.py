@@ -39,6 +39,7 @@ BRONZE_CASES = [
     ("receiver_fan_in", RS.receiver_fan_in_job, RS.RECEIVER_FAN_IN_SQL),
     ("sender_velocity", RS.sender_velocity_job, RS.SENDER_VELOCITY_SQL),
     ("account_drains", RS.account_drains_job, RS.ACCOUNT_DRAINS_SQL),
+    ("mule_chains", RS.mule_chains_job, RS.MULE_CHAINS_SQL),
 ]
 
 MODEL_CASES = [
