@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysentry.session import reliable_checkpoint
+
 DEFAULT_BUCKETS = 64
 # Distinct scores per bucket the window of one task should hold, and a cap on buckets.
 SCORES_PER_BUCKET = 2_000_000
@@ -127,7 +129,7 @@ def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), buckets:
     )
     # The distinct-score table is used three times (boundaries, running sums,
     # bucket totals); it is written once to the shared checkpoint folder.
-    per_score = per_score.checkpoint(eager=True)
+    per_score = reliable_checkpoint(per_score)
     if buckets is None:
         distinct_scores = per_score.count()
         buckets = min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-distinct_scores // SCORES_PER_BUCKET)))

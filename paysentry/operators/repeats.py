@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysentry.session import reliable_checkpoint
+
 # Largest number of repeated groups looked up by broadcast (about 64 bytes each).
 BROADCAST_GROUP_LIMIT = 2_000_000
 
@@ -51,7 +53,7 @@ def repeated_payloads(
         .where(F.col("copies") >= min_copies)
     )
     # Materialise the (small) repeated groups in the checkpoint folder and size them.
-    groups = groups.checkpoint(eager=True)
+    groups = reliable_checkpoint(groups)
     lookup = groups if groups.count() > broadcast_limit else F.broadcast(groups)
 
     texts = df.select(F.struct(*id_cols).alias("_id"), F.col(payload).alias("_payload"), *payload_key(F.col(payload)))

@@ -56,6 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint(eager=True)`` into the session's shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
