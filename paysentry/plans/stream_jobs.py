@@ -183,10 +183,23 @@ def stream_checkpoint_resume(
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The service's side output: raw payloads that could not be decoded cleanly, with a reason."""
+    """Side output of the stream: raw payloads that could not be decoded cleanly, with a reason.
+
+    Runs as its own streaming query (no model is needed to decide what is
+    undecodable) into a file sink, whose log keeps the output exactly-once.
+    The alert service writes the same rows beside its alerts.
+    """
     work = work_dir or new_work_dir(spark, "stream-quarantine")
-    table = embedded_table(f"alerts_{uuid.uuid4().hex[:12]}")
-    _run_alert_service(spark, tables_dir, work, table)
+    records = topic_src.read_records_stream(spark, folder=_landed_topic(spark, tables_dir, work))
+    quarantined = S.quarantined(records)
+    query = (
+        quarantined.writeStream.format("parquet")
+        .option("path", f"{work}/quarantine")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     return spark.read.parquet(f"{work}/quarantine").select(*S.QUARANTINE_COLUMNS)
 
 

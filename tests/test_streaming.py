@@ -53,3 +53,12 @@ def test_hourly_counts_cover_every_record(spark, tables, work):
     hourly = stream_jobs.stream_hourly_alert_counts(spark, tables, work_dir=work)
     assert hourly.agg(F.sum("records")).first()[0] == stream_jobs.topic_records(spark, tables).count()
     assert hourly.where(F.minute("hour_start") != 0).count() == 0
+
+
+def test_quarantine_needs_no_model(spark, data_root, work):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    q = stream_jobs.stream_quarantine(spark, odd, work_dir=work)
+    assert q.count() > 0
+    assert set(r.reason for r in q.select("reason").distinct().collect()) <= {"empty", "not_object", "bad_field"}
