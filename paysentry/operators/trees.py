@@ -164,28 +164,37 @@ class TreeEnsemble:
 
     # -- vectorised walk for large ensembles --------------------------------
     def margin_numpy(self, columns: dict[str, np.ndarray], n: int) -> np.ndarray:
+        """Margins of ``n`` rows; each tree is walked level by level with array gathers."""
+        names = self.features
+        matrix = np.column_stack([columns[f] for f in names]) if names else np.zeros((n, 0))
+        rows = np.arange(n)
         total = np.zeros(n)
         for tree in self.trees:
-            where = np.zeros(n, dtype=np.int64)
-            for _ in range(len(tree.nodes)):
-                done = True
-                nxt = where.copy()
-                for nid, (feature, threshold, left, right, _leaf) in tree.nodes.items():
-                    if feature is None:
-                        continue
-                    at = where == nid
-                    if not at.any():
-                        continue
-                    done = False
-                    x = columns[feature][at]
-                    go_left = ~np.isnan(x) & (x <= threshold)
-                    nxt[at] = np.where(go_left, left, right)
-                where = nxt
-                if done:
+            ids = sorted(tree.nodes)
+            dense = {nid: i for i, nid in enumerate(ids)}
+            size = len(ids)
+            feature = np.zeros(size, dtype=np.int64)
+            threshold = np.zeros(size)
+            left = np.arange(size)
+            right = np.arange(size)
+            value = np.zeros(size)
+            leaf = np.zeros(size, dtype=bool)
+            for nid, (feat, thr, lc, rc, val) in tree.nodes.items():
+                i = dense[nid]
+                if feat is None:
+                    leaf[i], value[i] = True, val
+                else:
+                    feature[i], threshold[i] = names.index(feat), thr
+                    left[i], right[i] = dense[lc], dense[rc]
+            at = np.full(n, dense[0], dtype=np.int64)
+            for _ in range(size):
+                active = ~leaf[at]
+                if not active.any():
                     break
-            leaf_values = {nid: n_[4] for nid, n_ in tree.nodes.items() if n_[0] is None}
-            for nid, value in leaf_values.items():
-                total[where == nid] += tree.weight * value
+                x = matrix[rows, feature[at]] if names else np.full(n, np.nan)
+                go_left = ~np.isnan(x) & (x <= threshold[at])
+                at = np.where(active, np.where(go_left, left[at], right[at]), at)
+            total += tree.weight * value[at]
         return total
 
 
