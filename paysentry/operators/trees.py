@@ -9,7 +9,8 @@ Scoring compiles the trees into one nested ``CASE WHEN`` expression per tree,
 so it runs inside whole-stage code generation on every executor with no Python
 worker. The node table is read once on the driver, which is safe because its
 size is checked first; ensembles too large to inline are scored by a
-vectorised NumPy walk in ``mapInPandas`` instead.
+vectorised NumPy walk in an Arrow-batched pandas UDF that receives only the
+model's input columns.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from paysentry.schema import MODEL_FEATURES
 
 # Largest node table read onto the driver at all.
 MAX_MODEL_NODES = 1_000_000
-# Largest ensemble compiled into an inline expression; bigger ones use mapInPandas.
+# Largest ensemble compiled into an inline expression; bigger ones use a pandas UDF.
 INLINE_NODE_LIMIT = 4096
 
 TREE_CHECK_SCHEMA = "tree_id INT, nodes BIGINT, leaves BIGINT, depth INT, tree_weight DOUBLE, valid BOOLEAN"
@@ -246,19 +247,18 @@ def with_margin(df: DataFrame, model: TreeEnsemble, margin_col: str = "margin")
         values.update({name: F.col(f"__feature_{name}") for name in derived})
         scored = staged.withColumn(margin_col, model.margin_column(values))
         return scored.drop(*[f"__feature_{name}" for name in derived])
+    # Only the model's inputs travel to the Python worker, in Arrow batches.
     features = model.features
-    tmp = [f"__x_{i}" for i in range(len(features))]
     values = feature_values()
-    staged = df.withColumns({t: values[f].cast("double") for t, f in zip(tmp, features)})
-    out_schema = T.StructType(staged.schema.fields + [T.StructField(margin_col, T.DoubleType())])
 
-    def walk(batches):
-        for pdf in batches:
-            cols = {f: pdf[t].to_numpy(dtype="float64", na_value=np.nan) for t, f in zip(tmp, features)}
-            pdf[margin_col] = model.margin_numpy(cols, len(pdf))
-            yield pdf
+    @F.pandas_udf(T.DoubleType())
+    def walk(*series: pd.Series) -> pd.Series:
+        cols = {f: s.to_numpy(dtype="float64", na_value=np.nan) for f, s in zip(features, series)}
+        n = len(series[0]) if series else 0
+        return pd.Series(model.margin_numpy(cols, n))
 
-    return staged.mapInPandas(walk, out_schema).drop(*tmp)
+    inputs = [values[f].cast("double") for f in features] or [F.lit(None).cast("double")]
+    return df.withColumn(margin_col, walk(*inputs))
 
 
 def with_probability(
