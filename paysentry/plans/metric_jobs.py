@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paysentry.functions import decisions as D
 from paysentry.operators import metrics as M
 from paysentry.plans.scoring_jobs import SCORED_TRANSFERS_CTE as _SCORED
-from paysentry.plans.scoring_jobs import fraud_decisions, scored_bronze
+from paysentry.plans.scoring_jobs import scored_bronze
 
 
 def evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,20 +87,6 @@ def daily_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "average_precision",
-    "classification_summary",
-    "confusion_matrix",
-    "daily_model_metrics",
-    "f2_score",
-    "fraud_decisions",
-    "gated_metrics",
-    "recall_score",
-    "roc_auc",
-    "threshold_curves",
-]
-
-
 def evaluate_table(transfers: DataFrame, model, label: str = "isFraud", digits: int | None = 6) -> DataFrame:
     """Ungated evaluation of a model over a labelled transfer table, one row.
 
