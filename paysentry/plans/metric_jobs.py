@@ -7,7 +7,7 @@ each time, scored by the stored trees; the predicted class is probability >
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions import decisions as D
@@ -87,6 +87,35 @@ def daily_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_drift(scored: DataFrame, reference_days: int = 7, bins: int = 10, eps: float = 1e-6) -> DataFrame:
+    """Population stability index of the probability distribution per drop against the first days.
+
+    Probabilities fall into ``bins`` equal-width bins; the reference share of a
+    bin is taken over the ``reference_days`` earliest drops. PSI per drop is
+    sum((p - q) * ln(p / q)) with shares floored at ``eps``. Only the first
+    aggregation touches rows; everything after it is a (days x bins) table.
+    """
+    bin_ = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    counts = scored.groupBy("ds", bin_.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    day_rank = F.dense_rank().over(Window.orderBy("ds"))
+    # One row per (day, bin): a small table, so the unpartitioned rank is cheap.
+    ranked = counts.withColumn("day_rank", day_rank)
+    totals = ranked.groupBy("ds").agg(F.sum("n").alias("rows"))
+    ref = ranked.where(F.col("day_rank") <= reference_days).groupBy("bin").agg(F.sum("n").alias("rn"))
+    # At most ``bins`` rows: the share of each bin over the whole reference.
+    ref_share = ref.select("bin", (F.col("rn") / F.sum("rn").over(Window.partitionBy())).alias("q"))
+    grid = totals.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    filled = grid.join(counts, ["ds", "bin"], "left").join(F.broadcast(ref_share), "bin", "left")
+    p = F.greatest(F.coalesce(F.col("n"), F.lit(0)) / F.col("rows"), F.lit(eps))
+    q = F.greatest(F.coalesce(F.col("q"), F.lit(0.0)), F.lit(eps))
+    return filled.groupBy("ds").agg(F.first("rows").alias("rows"), F.sum((p - q) * F.log(p / q)).alias("psi"))
+
+
+def score_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily drift of the stored model's fraud probability against the first week of drops."""
+    return score_drift(scored_bronze(spark, tables_dir))
+
+
 def evaluate_table(transfers: DataFrame, model, label: str = "isFraud", digits: int | None = 6) -> DataFrame:
     """Ungated evaluation of a model over a labelled transfer table, one row.
 
@@ -219,3 +248,21 @@ SELECT ds, rows, positives, COALESCE(tp, 0) AS tp, COALESCE(fp, 0) AS fp, COALES
        COALESCE(s / NULLIF(positives, 0), 0.0) AS average_precision
 FROM agg
 """
+
+SCORE_DRIFT_SQL = _SCORED + """
+, counts AS (
+  SELECT ds, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, COUNT(*) AS n FROM scored GROUP BY ALL
+), days AS (
+  SELECT ds, dense_rank() OVER (ORDER BY ds) AS day_rank, SUM(n) AS rows FROM counts GROUP BY ds
+), ref AS (
+  SELECT bin, SUM(n) / (SELECT SUM(c.n) FROM counts c JOIN days d USING (ds) WHERE d.day_rank <= 7) AS q
+  FROM counts JOIN days USING (ds) WHERE day_rank <= 7 GROUP BY bin
+), grid AS (
+  SELECT d.ds, d.rows, b.bin FROM days d, range(10) b(bin)
+)
+SELECT g.ds, g.rows,
+       SUM((greatest(COALESCE(c.n, 0) / g.rows, 1e-6) - greatest(COALESCE(r.q, 0.0), 1e-6))
+           * ln(greatest(COALESCE(c.n, 0) / g.rows, 1e-6) / greatest(COALESCE(r.q, 0.0), 1e-6))) AS psi
+FROM grid g LEFT JOIN counts c ON c.ds = g.ds AND c.bin = g.bin LEFT JOIN ref r ON r.bin = g.bin
+GROUP BY g.ds, g.rows
+"""

@@ -58,6 +58,7 @@ MODEL_CASES = [
     ("classification_summary", M.classification_summary, M.CLASSIFICATION_SUMMARY_SQL),
     ("gated_metrics", M.gated_metrics, M.GATED_METRICS_SQL),
     ("daily_model_metrics", M.daily_model_metrics, M.DAILY_MODEL_METRICS_SQL),
+    ("score_drift", M.score_drift_job, M.SCORE_DRIFT_SQL),
     ("daily_alert_rate", D.daily_alert_rate, D.DAILY_ALERT_RATE_SQL),
     ("top_alerted_receivers", D.top_alerted_receivers, D.TOP_ALERTED_RECEIVERS_SQL),
 ]
