@@ -59,3 +59,24 @@ def test_silver_distinct_combines_copies_before_the_shuffle(spark, tables):
     assert plan.index("Exchange") < plan.rindex("HashAggregate")
     clustered = executed(cluster_by_day(silver))
     assert "rangepartitioning(ds" in clustered and clustered.count("Exchange") == 2
+
+
+def test_no_pairwise_joins(spark, tables):
+    from paysentry.plans import metric_jobs, risk_signals, stream_jobs
+
+    jobs = [
+        bronze_jobs.daily_quality_report,
+        bronze_jobs.label_conflicts,
+        bronze_jobs.top_receivers,
+        scoring_jobs.alert_threshold_for_budget,
+        metric_jobs.average_precision,
+        metric_jobs.daily_model_metrics,
+        metric_jobs.score_drift_job,
+        request_jobs.request_retries,
+        stream_jobs.message_redeliveries,
+        risk_signals.receiver_fan_in_job,
+        risk_signals.mule_chains_job,
+    ]
+    for job in jobs:
+        plan = executed(job(spark, tables))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
