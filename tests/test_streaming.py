@@ -62,3 +62,27 @@ def test_quarantine_needs_no_model(spark, data_root, work):
     q = stream_jobs.stream_quarantine(spark, odd, work_dir=work)
     assert q.count() > 0
     assert set(r.reason for r in q.select("reason").distinct().collect()) <= {"empty", "not_object", "bad_field"}
+
+
+def test_published_day_decodes_to_its_rows(spark, tables, work):
+    import json
+    import math
+
+    from paysentry.functions.messages import with_decoded
+    from paysentry.plans.bronze_jobs import bronze, latest_day
+    from paysentry.schema import MESSAGE_FIELDS
+
+    day = latest_day(spark, tables)
+    messages = stream_jobs.publish_day_to_topic(spark, tables, ds=day, topic="t", folder=f"{work}/topic")
+    rows = bronze(spark, tables).where(F.col("ds") == day).collect()
+    assert messages.count() == len(rows)
+    assert messages.where(F.col("key").isNotNull() | (F.col("topic") != "t")).count() == 0
+    first = json.loads(messages.first().value.decode())
+    assert len(first) == 11 and "ds" not in first
+    decoded = with_decoded(messages).select(*MESSAGE_FIELDS, "corrupt").collect()
+    assert not any(r.corrupt for r in decoded)
+
+    def key(r):
+        return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in (r[f] for f in MESSAGE_FIELDS))
+
+    assert sorted(map(key, decoded), key=repr) == sorted(map(key, rows), key=repr)
