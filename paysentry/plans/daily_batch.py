@@ -200,7 +200,17 @@ def gold_backfill(
     """
     lake = lake_dir or new_work_dir(spark, "lake")
     result = run_batch(spark, table_path(tables_dir, "transfers"), _model(spark, tables_dir), lake, None, run_ts)
-    return read_gold(spark, result)
+    gold = read_gold(spark, result)
+    report_rows_per_day(gold)
+    return gold
+
+
+def report_rows_per_day(gold: DataFrame) -> dict:
+    """Log and return the gold rows written per day (one small row per day, read from the ds column)."""
+    per_day = {r["ds"]: r["rows"] for r in gold_rows_per_day(gold).collect()}
+    for day in sorted(per_day):
+        log.info("gold rows for %s: %d", day, per_day[day])
+    return per_day
 
 
 def gold_rows_per_day(gold: DataFrame) -> DataFrame:

@@ -99,3 +99,10 @@ def test_top_receivers_rank_and_share(spark, tables):
 def test_model_loads_once_per_job(spark, tables):
     model = load_ensemble(spark.read.parquet(f"{tables}/model_trees.parquet"))
     assert model.node_count <= 150 and len(model.trees) == 10
+
+
+def test_backfill_reports_rows_per_day(spark, tables, work):
+    gold = daily_batch.gold_backfill(spark, tables, run_ts=RUN_TS, lake_dir=work)
+    per_day = daily_batch.report_rows_per_day(gold)
+    assert sum(per_day.values()) == gold.count()
+    assert set(per_day) == {r.ds for r in gold.select("ds").distinct().collect()}
