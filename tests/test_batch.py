@@ -106,3 +106,18 @@ def test_backfill_reports_rows_per_day(spark, tables, work):
     per_day = daily_batch.report_rows_per_day(gold)
     assert sum(per_day.values()) == gold.count()
     assert set(per_day) == {r.ds for r in gold.select("ds").distinct().collect()}
+
+
+def test_daily_scan_prunes_day_folders(spark, tables, work):
+    # Bronze stored as ds=YYYY-MM-DD folders, as a lake would hold it.
+    folder = f"{work}/bronze"
+    read_bronze(spark, f"{tables}/transfers.parquet").write.partitionBy("ds").parquet(folder)
+    day = dt.date(2026, 4, 3)
+    rows = daily_scan(spark, folder, day)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ds" in plan and "2026-04-03" in plan
+    expected = read_bronze(spark, f"{tables}/transfers.parquet").where(F.col("ds") == day)
+    assert rows.columns == expected.columns
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect()))
+    with pytest.raises(FileNotFoundError):
+        daily_scan(spark, folder, "2031-01-01")
