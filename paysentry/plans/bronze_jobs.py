@@ -24,6 +24,7 @@ from paysentry.sources.lake import write_split
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze transfer table of a tables folder, with declared types."""
     return bronze_src.read_bronze(spark, table_path(tables_dir, "transfers"))
 
 
@@ -91,18 +92,22 @@ def validate_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered in a drop other than the day of their hour, with step_day and days_late."""
     return profiles.late_arrivals(bronze(spark, tables_dir))
 
 
 def daily_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-drop data-quality profile: repeats, missing values, bad amounts, odd types, late rows, fraud labels."""
     return profiles.daily_quality_report(bronze(spark, tables_dir))
 
 
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers delivered more than once with both fraud labels, which silver keeps as two equal rows."""
     return profiles.label_conflicts(bronze(spark, tables_dir))
 
 
 def label_prevalence_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per stored type text, to check that only TRANSFER and CASH_OUT carry fraud."""
     return profiles.label_prevalence_by_type(bronze(spark, tables_dir))
 
 
@@ -112,10 +117,12 @@ def upstream_flag_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_volume_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, money moved and labelled fraud per drop and stored type text."""
     return profiles.daily_volume_by_type(bronze(spark, tables_dir))
 
 
 def distinct_senders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact rows and approximate distinct senders (within a few percent) per drop."""
     return profiles.distinct_senders(bronze(spark, tables_dir))
 
 
@@ -125,6 +132,7 @@ def top_receivers(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFram
 
 
 def amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per stored type text."""
     return profiles.quantiles_by_group(bronze(spark, tables_dir), "type", "amount", (0.5, 0.9, 0.99), 10000)
 
 

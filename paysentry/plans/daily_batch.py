@@ -44,6 +44,7 @@ class BatchResult:
 
 
 def lake_paths(lake_dir: str) -> tuple[str, str]:
+    """Silver and gold folders of a lake root."""
     return f"{lake_dir}/silver", f"{lake_dir}/gold"
 
 
@@ -110,6 +111,7 @@ def run_batch(
 
 
 def read_gold(spark: SparkSession, result: BatchResult, keep_probability: bool = False) -> DataFrame:
+    """The gold rows a batch run wrote, for its days."""
     cols = GOLD_COLUMNS + (["probability"] if keep_probability else [])
     gold = read_days(spark, result.gold_path, cols, days=result.days)
     return gold.withColumn("ds", F.col("ds").cast("date"))
@@ -214,6 +216,7 @@ def report_rows_per_day(gold: DataFrame) -> dict:
 
 
 def gold_rows_per_day(gold: DataFrame) -> DataFrame:
+    """Gold rows per day."""
     return gold.groupBy("ds").agg(F.count(F.lit(1)).alias("rows"))
 
 

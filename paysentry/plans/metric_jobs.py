@@ -17,6 +17,7 @@ from paysentry.plans.scoring_jobs import scored_bronze
 
 
 def evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled bronze rows scored by the stored model, with the 0/1 prediction at probability > 0.5."""
     scored = M.evaluation_rows(scored_bronze(spark, tables_dir))
     return scored.withColumn("predicted", D.predicted_class(F.col("probability")))
 
@@ -31,10 +32,12 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recall_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall of the fraud class: tp / (tp + fn), 0.0 without positive labels."""
     return _counts(spark, tables_dir).select("tp", "fn", M.recall_col().alias("recall"))
 
 
 def f2_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """F-beta with beta 2: 5 tp / (5 tp + 4 fn + fp), 0.0 when the denominator is 0."""
     return _counts(spark, tables_dir).select("tp", "fp", "fn", M.fbeta_col(2.0).alias("f2"))
 
 
@@ -43,19 +46,23 @@ def _ranked(spark: SparkSession, tables_dir: str, group_cols=()) -> DataFrame:
 
 
 def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Step-wise average precision of the stored model's probabilities; ties form one step."""
     ap = M.average_precision(_ranked(spark, tables_dir))
     return ap.select(F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"), "average_precision")
 
 
 def threshold_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and false-positive rate at every distinct probability."""
     return M.threshold_curves(_ranked(spark, tables_dir), "probability")
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the ROC curve: chance a positive outscores a negative, ties counting one half."""
     return M.roc_auc(_ranked(spark, tables_dir))
 
 
 def classification_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, support-weighted precision, recall and F1, and log loss of the stored model."""
     ev = evaluation(spark, tables_dir)
     return M.classification_summary(ev, "isFraud", F.col("predicted"), F.col("probability"))
 

@@ -27,6 +27,7 @@ VALIDATED_COLUMNS = ["request_id", "received_at", "valid", "bad_fields", *MESSAG
 
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decision-request log: request_id, received_at and the raw body."""
     return spark.read.parquet(table_path(tables_dir, "decision_requests")).select("request_id", "received_at", "body")
 
 

@@ -18,10 +18,12 @@ from paysentry.session import table_path
 
 
 def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored model's node table."""
     return spark.read.parquet(table_path(tables_dir, "model_trees"))
 
 
 def stored_model(spark: SparkSession, tables_dir: str) -> TreeEnsemble:
+    """The stored model, checked and compiled for scoring."""
     return load_ensemble(model_table(spark, tables_dir))
 
 
@@ -54,6 +56,7 @@ def risky_type_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_rounded_decision(scored: DataFrame) -> DataFrame:
+    """Replace probability by its six-place half-even rounding and add prediction and decision."""
     rounded = D.rounded_probability(F.col("probability"))
     prediction = D.rounded_prediction(rounded)
     return scored.withColumns(

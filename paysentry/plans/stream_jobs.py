@@ -30,6 +30,7 @@ DEFAULT_TOPIC = "transfers-live"
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded topic, one row per record in Kafka's layout."""
     return spark.read.parquet(table_path(tables_dir, "transfer_messages"))
 
 
