@@ -144,7 +144,7 @@ def _run_alert_service(
 ) -> None:
     folder = _landed_topic(spark, tables_dir, work, files)
     model = _model(spark, tables_dir)
-    writer = S.AlertBatchWriter(table, quarantine_dir=f"{work}/quarantine")
+    writer = S.AlertBatchWriter(table, quarantine_dir=f"{work}/quarantine", alerts_dir=f"{work}/alerts")
     checkpoint = f"{work}/checkpoint"
     per_trigger = 1 if files > 1 else None
     if stop_after_batches:

@@ -86,3 +86,14 @@ def test_published_day_decodes_to_its_rows(spark, tables, work):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in (r[f] for f in MESSAGE_FIELDS))
 
     assert sorted(map(key, decoded), key=repr) == sorted(map(key, rows), key=repr)
+
+
+def test_parquet_alert_copy_matches_sql_table(spark, tables, work):
+    table = embedded_table(f"d{uuid.uuid4().hex[:8]}")
+    in_sql = stream_jobs.stream_checkpoint_resume(spark, tables, table, work_dir=work, files=3)
+    schema = (
+        "step INT, type STRING, amount DOUBLE, oldbalanceOrg DOUBLE, newbalanceOrig DOUBLE, oldbalanceDest DOUBLE, "
+        "newbalanceDest DOUBLE, prediction_proba DOUBLE, is_fraud_alert BOOLEAN, batch_id BIGINT"
+    )
+    in_lake = spark.read.schema(schema).parquet(f"{work}/alerts").select(*S.ALERT_COLUMNS)
+    assert _sorted(in_sql.collect()) == _sorted(in_lake.collect())
