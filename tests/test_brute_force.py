@@ -178,3 +178,14 @@ def test_inference_stamp_is_single(spark, tables):
     stamped = bronze_jobs.inference_stamp(spark, tables)
     assert stamped.select("inference_timestamp").distinct().count() == 1
     assert stamped.count() == bronze_jobs.bronze(spark, tables).count()
+
+
+def test_repeated_payloads_same_with_and_without_broadcast(spark, tables):
+    from paysentry.operators.repeats import repeated_payloads
+
+    records = stream_jobs.topic_records(spark, tables).where(F.col("value").isNotNull() & (F.length("value") > 0))
+    ids = ["topic", "partition", "offset"]
+    small = repeated_payloads(records, "value", ids, "timestamp")
+    large = repeated_payloads(records, "value", ids, "timestamp", broadcast_limit=0)
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
+    assert small.count() > 0
