@@ -30,17 +30,22 @@ def repeated_payloads(
     time_col: str,
     min_copies: int = 2,
     broadcast_limit: int = BROADCAST_GROUP_LIMIT,
+    ids_unique: bool = False,
 ) -> DataFrame:
     """Groups of equal payloads held by at least ``min_copies`` distinct ids.
 
+    ``ids_unique`` says each id occurs on one row only (a topic's records),
+    so no de-duplication of ids is needed.
+
     Returns the payload, ``copies`` (distinct ids), the smallest and largest id
     (``first_id``, ``last_id`` as structs of ``id_cols``) and the earliest and
     latest ``time_col`` values (``first_time``, ``last_time``).
     """
     ids = F.struct(*id_cols)
     keyed = df.select(*id_cols, time_col, *payload_key(F.col(payload)))
-    # Rows repeated under one id are copies (equal in every column): count them once.
-    per_id = keyed.distinct()
+    # Rows repeated under one id are copies (equal in every column): count them
+    # once. Inputs whose ids never repeat skip this shuffle.
+    per_id = keyed if ids_unique else keyed.distinct()
     groups = (
         per_id.groupBy("_digest", "_bytes")
         .agg(

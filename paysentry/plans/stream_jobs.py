@@ -64,7 +64,8 @@ def split_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads stored in two or more records, with how many and when."""
     records = topic_records(spark, tables_dir).where(F.col("value").isNotNull() & (F.length("value") > 0))
-    groups = repeated_payloads(records, "value", ["topic", "partition", "offset"], "timestamp")
+    # A record (topic, partition, offset) is stored once, so ids need no de-duplication.
+    groups = repeated_payloads(records, "value", ["topic", "partition", "offset"], "timestamp", ids_unique=True)
     return groups.select(
         F.col("value").cast("string").alias("payload"),
         F.col("copies").alias("records"),
