@@ -2,8 +2,8 @@
 
 Documents whose sketches agree in a whole band are candidates. Candidates in a
 band are first compared with one leader only, so a group of n copies costs n
-comparisons. Members that are then still in different groups are paired where
-an exact bound on their common shingles leaves a link possible.
+comparisons. Members that are then still outside a band's main group are held
+against all others in blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from paysentry.llm.components import connected_components
 from paysentry.session import reliable_checkpoint
 
 MIN_PERCENT = 80
+# Shingles in a block of documents that one task compares with another.
+BLOCK_SHINGLES = 1_000_000
 
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_1", pa.int64()), ("set_2", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
@@ -127,26 +129,52 @@ def _compare_members(members: DataFrame, sets: DataFrame) -> DataFrame:
     grouped = members.where("members > 2").join(components, F.col("doc_id") == F.col("id"), "left")
     grouped = grouped.select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     main = grouped.groupBy("band").agg(F.min(F.struct("doc_id", "component")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_members = reliable_checkpoint(grouped.join(main.where("low < high").select("band", "leader.component"), "band").toDF("band", "doc_id", "n_shingles", "component", "main"))
-    if open_members.isEmpty():
-        return links
-    return links.union(_links(_possible_pairs(open_members, sets), sets))
+    mixed = grouped.join(main.where("low < high").select("band", F.col("leader.component").alias("main")), "band")
+    open_members = reliable_checkpoint(mixed.select("main", "doc_id", "n_shingles", "component").distinct())
+    return links if open_members.isEmpty() else links.union(_compare_outsiders(open_members, sets))
 
 
-def _possible_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of one band and different components that could be similar enough.
+def _compare_outsiders(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the members of a main component's bands that are outside it and all members of these bands.
 
-    Shingles that no other member has cannot be common to a pair. They bound
-    the common part of two sets, which rules out nearly all pairs of copies
-    that were edited in different places, without comparing them.
+    Both sides of a large group are cut into blocks, and each task compares two blocks.
     """
-    there = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    alone = there.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id")).where("count = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
-    shared = members.join(alone, "doc_id", "left").withColumn("most", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
-    shared = reliable_checkpoint(shared.select("band", "doc_id", "component", "main", F.col("n_shingles").alias("size"), "most"))
-    left, right = (shared.select("band", *[F.col(name).alias(f"{name}_{side}") for name in shared.columns[1:]]) for side in "ab")
-    common = F.least("most_a", "most_b")
-    possible = 100 * common >= MIN_PERCENT * (F.col("size_a") + F.col("size_b") - common)
-    # Members of the leader's component meet only those outside it.
-    pairs = left.where("component_a != main_a").join(right, (left["band"] == right["band"]) & (F.col("component_a") != F.col("component_b")) & possible)
-    return pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+    outside = F.col("component") != F.col("main")
+    blocks = members.groupBy("main").agg(
+        *[
+            F.greatest(F.ceil(F.sum(F.when(side, F.col("n_shingles"))) / BLOCK_SHINGLES), F.lit(1)).alias(name)
+            for name, side in (("outside_blocks", outside), ("all_blocks", F.lit(True)))
+        ]
+    )
+    dealt = members.join(blocks, "main").join(sets, "doc_id")
+    columns = [F.col(name) for name in ("doc_id", "component", "shingles")]
+
+    def side(asks: bool, own: str, other: str) -> DataFrame:
+        """Each document goes to one block of its own side and meets all blocks of the other."""
+        mine = F.pmod(F.xxhash64("doc_id"), F.col(own)).alias(own)
+        met = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other)
+        return dealt.where(outside if asks else F.lit(True)).select("main", mine, met, F.lit(asks).alias("asks"), *columns)
+
+    both = side(True, "outside_blocks", "all_blocks").unionByName(side(False, "all_blocks", "outside_blocks"))
+    return reliable_checkpoint(both.groupBy("main", "outside_blocks", "all_blocks").applyInArrow(_compare_blocks, "a bigint, b bigint"))
+
+
+def _compare_blocks(rows: pa.Table) -> pa.Table:
+    """For each asking document: one similar document of every other component, if there is any."""
+    rows = rows.combine_chunks()
+    asking, others = rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"]))
+    sizes = pc.list_value_length(others["shingles"]).to_numpy()
+    shingles = pc.list_flatten(others["shingles"]).to_numpy()
+    order = np.argsort(shingles, kind="stable")
+    shingles, holder = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    doc_ids, components = others["doc_id"].to_numpy(), others["component"].to_numpy()
+    found = []
+    for doc_id, component, own in zip(asking["doc_id"].to_pylist(), asking["component"].to_pylist(), asking["shingles"]):
+        own = own.values.to_numpy()
+        first = np.searchsorted(shingles, own, side="left")
+        count = np.searchsorted(shingles, own, side="right") - first
+        places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        common = np.bincount(holder[places], minlength=len(sizes))
+        similar = np.flatnonzero((100 * common >= MIN_PERCENT * (len(own) + sizes - common)) & (components != component))
+        found += [(min(doc_id, other), max(doc_id, other)) for other in doc_ids[similar[np.unique(components[similar], return_index=True)[1]]].tolist()]
+    return pa.table([pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)], names=["a", "b"])
