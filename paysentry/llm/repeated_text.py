@@ -6,8 +6,10 @@ the *anchor*, form a path. Equal windows have equal anchors, so:
 
 1. Paths are grouped by anchor. Paths of equal content are one path of the
    graph, and their windows need no look of their own.
-2. Where an anchor has paths of different content, the graph branches. Only
-   there are single windows compared, one path of each content at a time.
+2. Where an anchor has paths of different content, the graph branches. One path
+   of each content is cut into pieces of ``PIECE_WINDOWS`` windows, which are
+   grouped by what all windows of the piece have in common. Where pieces differ
+   too, single windows are compared.
 3. The places found, as (doc_id, start), mark what to remove from each text.
 
 About one path stands for twenty windows of words, or forty of bytes.
@@ -31,8 +33,12 @@ from paysentry.session import reliable_checkpoint
 PASSAGE_WORDS = 35
 STRING_BYTES = 100
 
-# A path's place in one number: start, windows (at most 127), whether it is removed, whether it branches.
+PIECE_WINDOWS = 8
+
+# A path's place in one number: start, distance to its anchor and number of windows (both at most
+# 127), whether it is removed, whether it branches.
 _REMOVED, _BRANCHES, _COUNT_BITS = 1, 2, 7
+_COUNT_MASK = (1 << _COUNT_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -78,7 +84,16 @@ def _repeated_here(keys: tuple[np.ndarray, ...], doc_ids: np.ndarray, starts: np
     return later, shared
 
 
-_PATH_DDL = "route bigint, content bigint, doc_id bigint, start bigint, windows int, known boolean, shared boolean"
+_PATH_DDL = "route bigint, content bigint, doc_id bigint, start bigint, lead int, windows int, known boolean, shared boolean"
+
+
+def _path_rows(route: np.ndarray, content: np.ndarray, doc_ids: np.ndarray, start: np.ndarray, lead: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_PATH_DDL``. Copies within the batch are settled here: of a content that fills the corpus, a batch sends on one path."""
+    known, shared = _repeated_here((route, content), doc_ids, start)
+    # Settled paths need no partner; they are spread by place.
+    route = np.where(known, ta.mix(route + ta.mix(start.astype(np.uint64)) + doc_ids.astype(np.uint64)), route)
+    columns = [ta.signed(route), ta.signed(content), doc_ids, start, lead.astype(np.int32), windows.astype(np.int32), known, shared]
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=[name.split()[0] for name in _PATH_DDL.split(", ")])
 
 
 def _paths(rule: Repeats) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -97,11 +112,7 @@ def _paths(rule: Repeats) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             anchor, content = kmers[at[first]], hashes.ranges(begin, begin + windows - 1 + rule.width)
             text = np.searchsorted(offsets, begin, side="right") - 1
             doc_ids, start = piece.column("doc_id").to_numpy()[text], begin - offsets[text]
-            # Copies within the batch are settled here: of a content that fills the corpus, a batch sends on one path.
-            known, shared = _repeated_here((anchor, content), doc_ids, start)
-            route = np.where(known, ta.mix(anchor + ta.mix(start.astype(np.uint64)) + doc_ids.astype(np.uint64)), anchor)
-            columns = [ta.signed(route), ta.signed(content), doc_ids, start, windows.astype(np.int32), known, shared]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=[name.split()[0] for name in _PATH_DDL.split(", ")])
+            yield _path_rows(anchor, content, doc_ids, start, at[first] - begin, windows)
 
     return run
 
@@ -115,58 +126,93 @@ def _repeated(rule: Repeats, keys: list[str]):
     return F.col("known") | F.max("shared").over(group) | (F.min(place).over(group) != F.max(place).over(group))
 
 
-def _path_places(texts: DataFrame, rule: Repeats) -> DataFrame:
-    """Per document: its removed and its branching paths."""
-    paths = texts.mapInArrow(_paths(rule), _PATH_DDL).repartition("route")
+def _path_places(paths: DataFrame, rule: Repeats, name: str) -> DataFrame:
+    """Per document, in column ``name``: its removed and its branching paths."""
+    paths = paths.repartition("route")
     content = Window.partitionBy("route", "content").orderBy("doc_id", "start")
     anchor = Window.partitionBy("route")
     judged = paths.select(
         "doc_id",
         "start",
+        "lead",
         "windows",
         _repeated(rule, ["route", "content"]).alias("removed"),
         (F.row_number().over(content) == 1).alias("stands"),
         (F.min("content").over(anchor) != F.max("content").over(anchor)).alias("branches"),
     )
     flags = F.col("removed").cast("bigint") * _REMOVED + (F.col("stands") & F.col("branches")).cast("bigint") * _BRANCHES
-    place = F.shiftleft(F.shiftleft("start", _COUNT_BITS) + F.col("windows"), 2) + flags
-    return judged.where(flags > 0).groupBy("doc_id").agg(F.collect_list(place).alias("paths"))
+    place = F.shiftleft(F.shiftleft(F.shiftleft("start", _COUNT_BITS) + F.col("lead"), _COUNT_BITS) + F.col("windows"), 2) + flags
+    return judged.where(flags > 0).groupBy("doc_id").agg(F.collect_list(place).alias(name))
 
 
-def _unpack(paths: np.ndarray, flag: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last window of the paths that have ``flag``."""
+def _unpack(paths: np.ndarray, flag: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, last window and anchor of the paths that have ``flag``."""
     paths = paths[(paths & flag) > 0] >> 2
-    start = paths >> _COUNT_BITS
-    return start, start + (paths & ((1 << _COUNT_BITS) - 1)) - 1
+    start = paths >> 2 * _COUNT_BITS
+    return start, start + (paths & _COUNT_MASK) - 1, start + ((paths >> _COUNT_BITS) & _COUNT_MASK)
+
+
+def _branching(rule: Repeats, piece: pa.RecordBatch, name: str) -> tuple[np.ndarray, ...] | None:
+    """Symbols of the texts that have branching paths in column ``name``, and the paths: text, first and last window, anchor."""
+    piece = piece.filter(piece.column(name).is_valid())
+    lists = piece.column(name)
+    paths, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    branches = (paths & _BRANCHES) > 0
+    if not branches.any():
+        return None
+    symbols, offsets = rule.symbols(piece.column("text"))
+    return symbols, offsets, piece.column("doc_id").to_numpy(), owner[branches], *_unpack(paths, _BRANCHES)
+
+
+def _steps(count: np.ndarray) -> np.ndarray:
+    """0 .. n-1 for every n in ``count``, in a row."""
+    return np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _path_pieces(rule: Repeats) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Branching paths cut at fixed distances from their anchor, so that equal windows lie in like pieces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.pieces(batches):
+            if (found := _branching(rule, batch, "paths")) is None:
+                continue
+            symbols, offsets, ids, text, first, last, anchor = found
+            nearest = (anchor - last) // PIECE_WINDOWS
+            count = (anchor - first) // PIECE_WINDOWS - nearest + 1
+            number = np.repeat(nearest, count) + _steps(count)
+            text, first, last, anchor = (np.repeat(column, count) for column in (text, first, last, anchor))
+            # The piece's windows start between these two; all of them hold the symbols in between.
+            latest = anchor - number * PIECE_WINDOWS
+            earliest = latest - PIECE_WINDOWS + 1
+            begin, end = np.maximum(first, earliest), np.minimum(last, latest)
+            base = offsets[text]
+            hashes = ta.RangeHash(symbols)
+            common = hashes.ranges(base + latest, base + earliest + rule.width)
+            content = hashes.ranges(base + begin, base + end + rule.width)
+            yield _path_rows(common, content, ids[text], begin, np.zeros(len(begin)), end - begin + 1)
+
+    return run
 
 
 _WINDOW_DDL = "window bigint, half bigint, doc_id bigint, start bigint, known boolean, shared boolean"
 
 
-def _branch_windows(rule: Repeats) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The single windows of branching paths."""
+def _single_windows(rule: Repeats) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The windows of branching pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in ta.pieces(batches):
-            piece = piece.filter(piece.column("paths").is_valid())
-            symbols, offsets = rule.symbols(piece.column("text"))
-            lists = piece.column("paths")
-            paths, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            owner = owner[(paths & _BRANCHES) > 0]
-            first, last = _unpack(paths, _BRANCHES)
-            if not len(first):
+        for batch in ta.pieces(batches):
+            if (found := _branching(rule, batch, "pieces")) is None:
                 continue
+            symbols, offsets, ids, text, first, last, _ = found
             count = last - first + 1
-            start = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            text = np.repeat(owner, count)
+            start, text = np.repeat(first, count) + _steps(count), np.repeat(text, count)
             at = start + offsets[text]
             hashes = ta.RangeHash(symbols)
             window, half = hashes.ranges(at, at + rule.width), hashes.ranges(at, at + rule.width // 2)
-            doc_ids = piece.column("doc_id").to_numpy()[text]
-            known, shared = _repeated_here((window, half), doc_ids, start)
-            # Windows that are settled need no partner; they are spread by place.
-            window = np.where(known, ta.mix(window + ta.mix(start.astype(np.uint64)) + doc_ids.astype(np.uint64)), window)
-            columns = [ta.signed(window), ta.signed(half), doc_ids, start, known, shared]
+            known, shared = _repeated_here((window, half), ids[text], start)
+            window = np.where(known, ta.mix(window + ta.mix(start.astype(np.uint64)) + ids[text].astype(np.uint64)), window)
+            columns = [ta.signed(window), ta.signed(half), ids[text], start, known, shared]
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=[name.split()[0] for name in _WINDOW_DDL.split(", ")])
 
     return run
@@ -174,16 +220,18 @@ def _branch_windows(rule: Repeats) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
 def removed_symbols(size: int, width: int, paths: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Which of a text's symbols lie in a removed window."""
-    first, last = _unpack(paths, _REMOVED)
+    first, last, _ = _unpack(paths, _REMOVED)
     return ta.covered(np.concatenate([first, windows]), np.concatenate([last, windows]) + width, size)
 
 
 def _marked(texts: DataFrame, rule: Repeats) -> DataFrame:
-    """doc_id, text, paths and windows: every text with the places to remove."""
-    places = reliable_checkpoint(_path_places(texts, rule))
-    # The texts are dealt out by doc_id once; the same exchange serves both joins.
-    placed = texts.join(places.hint("shuffle_hash"), "doc_id", "left")
-    windows = placed.mapInArrow(_branch_windows(rule), _WINDOW_DDL)
+    """doc_id, text, paths, pieces and windows: every text with the places to remove."""
+    paths = reliable_checkpoint(_path_places(texts.mapInArrow(_paths(rule), _PATH_DDL), rule, "paths"))
+    # The texts are dealt out by doc_id once; the same exchange serves all joins.
+    placed = texts.join(paths.hint("shuffle_hash"), "doc_id", "left")
+    pieces = _path_places(placed.mapInArrow(_path_pieces(rule), _PATH_DDL), rule, "pieces")
+    placed = placed.join(pieces.hint("shuffle_hash"), "doc_id", "left")
+    windows = placed.mapInArrow(_single_windows(rule), _WINDOW_DDL)
     removed = windows.select("doc_id", "start", _repeated(rule, ["window", "half"]).alias("removed")).where("removed")
     by_text = removed.groupBy("doc_id").agg(F.collect_list("start").alias("windows"))
     return placed.join(by_text.hint("shuffle_hash"), "doc_id", "left")
@@ -194,10 +242,10 @@ def _apply(rule: Repeats, cut: Callable[[bytes, int, np.ndarray, np.ndarray], tu
         nothing = np.empty(0, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text, *places in zip(*(batch.column(name) for name in ("doc_id", "text", "paths", "windows"))):
+            for doc_id, text, *places in zip(*(batch.column(name) for name in ("doc_id", "text", "paths", "pieces", "windows"))):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                paths, windows = (place.values.to_numpy() if place.is_valid else nothing for place in places)
-                rows.append((doc_id.as_py(), *cut(data, rule.width, paths, windows)))
+                paths, pieces, windows = (place.values.to_numpy() if place.is_valid else nothing for place in places)
+                rows.append((doc_id.as_py(), *cut(data, rule.width, np.concatenate([paths, pieces]), windows)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=[str(i) for i in range(len(rows[0]))])
 
