@@ -51,13 +51,12 @@ class WordEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-        self._ignores_case = self._ids("Word") == self._ids("word")
-        self._splits_ends = self._ids("word,") + self._ids("word.") == self._ids("word") + self._ids(",") + self._ids("word") + self._ids(".")
+        letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._ignores_case = normalizer is not None and normalizer.normalize_str(letters) == letters.lower()
+        self._splits_ends = splitter is not None and all([part for part, _ in splitter.pre_tokenize_str("w" + end)] == ["w", end] for end in ",.")
         self._known: dict[bytes, bytes] = {}
 
-    def _ids(self, word: str) -> list[int]:
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
-
     def _words(self, text: bytes) -> list[bytes]:
         lowered = text.lower()
         # Special tokens are found in the text as it is written.
