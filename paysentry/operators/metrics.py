@@ -174,7 +174,8 @@ def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), buckets:
 
 def average_precision(ranked: DataFrame, group_cols=()) -> DataFrame:
     """Step-wise average precision per group: sum over distinct scores of pos * precision / P."""
-    term = F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
+    # As doubles: the product of two counts can exceed a BIGINT.
+    term = F.col("pos").cast("double") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     aggs = [F.first("P").alias("positives"), F.sum(term).alias("_s")]
     agg = ranked.groupBy(*group_cols).agg(*aggs) if group_cols else ranked.agg(*aggs)
     return agg.select(*group_cols, "positives", ratio(F.col("_s"), F.col("positives")).alias("average_precision"))
@@ -183,7 +184,8 @@ def average_precision(ranked: DataFrame, group_cols=()) -> DataFrame:
 def ranked_summary(ranked: DataFrame, score: str, group_cols=(), threshold: float = 0.5) -> DataFrame:
     """Confusion counts at ``score > threshold`` and average precision, from one pass over ranked rows."""
     above = F.col(score) > F.lit(threshold)
-    term = F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
+    # As doubles: the product of two counts can exceed a BIGINT.
+    term = F.col("pos").cast("double") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
 
     def total(c: Column) -> Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
@@ -210,12 +212,12 @@ def ranked_summary(ranked: DataFrame, score: str, group_cols=(), threshold: floa
 
 def roc_auc(ranked: DataFrame) -> DataFrame:
     """Probability that a positive outscores a negative, ties counting one half; NULL without both classes."""
-    term = F.col("neg") * (F.col("cum_pos") - F.col("pos") / F.lit(2.0))
+    term = F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") / F.lit(2.0))
     agg = ranked.agg(F.first("P").alias("P"), F.first("N").alias("N"), F.sum(term).alias("_s"))
     return agg.select(
         F.coalesce(F.col("P"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("negatives"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_s") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_s") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"),
     )
 
 

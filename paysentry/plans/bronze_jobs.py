@@ -87,7 +87,7 @@ def validate_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or new_work_dir(spark, "validated-transfers")
     checked = with_contract_check(bronze(spark, tables_dir))
     write_split(checked, out, "valid")
-    back = spark.read.parquet(out)
+    back = spark.read.schema(checked.schema).parquet(out)
     return back.select(*BRONZE_COLUMNS, F.col("valid").cast("boolean").alias("valid"), "bad_fields")
 
 

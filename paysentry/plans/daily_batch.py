@@ -93,10 +93,11 @@ def run_batch(
         days = [day]
     else:
         rows = bronze_src.read_bronze(spark, bronze_path)
-        days = None
+        # One date per drop; other days that the lake holds are left alone.
+        days = [row.ds for row in rows.select("ds").distinct().orderBy("ds").collect()]
 
     silver_rows = build_silver(rows)
-    if days is None:
+    if ds is None:
         # Many days at once: keep each task's output to a run of days.
         silver_rows = cluster_by_day(silver_rows)
     write_days(silver_rows, silver_path)
@@ -106,7 +107,7 @@ def run_batch(
     written = Observation("gold")
     write_days(score_silver(silver, model, run_ts, keep_probability), gold_path, observation=written)
     count = int(written.get.get("rows_written", 0))
-    log.info("gold rows written: %d (days: %s)", count, "all" if days is None else days)
+    log.info("gold rows written: %d (days: %s)", count, days)
     return BatchResult(silver_path, gold_path, days, count)
 
 

@@ -60,8 +60,10 @@ def decide(valid_requests: DataFrame, model: TreeEnsemble) -> DataFrame:
 def _validated_written(spark: SparkSession, tables_dir: str, out_dir: str | None) -> DataFrame:
     """Validate every request, write valid and rejected sides in one pass, read them back."""
     out = out_dir or new_work_dir(spark, "validated-requests")
-    write_split(validate(read_requests(spark, tables_dir)), out, "valid")
-    back = spark.read.parquet(out)
+    checked = validate(read_requests(spark, tables_dir))
+    write_split(checked, out, "valid")
+    # An empty log leaves no file to read a schema from.
+    back = spark.read.schema(checked.schema).parquet(out)
     return back.withColumn("valid", F.col("valid").cast("boolean")).select(*VALIDATED_COLUMNS)
 
 

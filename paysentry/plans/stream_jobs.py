@@ -40,10 +40,17 @@ def _model(spark: SparkSession, tables_dir: str) -> TreeEnsemble:
     return stored_model(spark, tables_dir)
 
 
-def _landed_topic(spark: SparkSession, tables_dir: str, work: str, files: int = 1) -> str:
-    folder = f"{work}/topic"
-    topic_src.land_records(topic_records(spark, tables_dir), folder, files)
-    return folder
+def _topic_files(tables_dir: str) -> str:
+    """The recorded topic as a pattern, which a file stream accepts for a single file and for a folder."""
+    path = table_path(tables_dir, "transfer_messages")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _landed_topic(spark: SparkSession, tables_dir: str, work: str, files: int) -> str:
+    """A copy of the topic in at least ``files`` files, and as many as the topic is read in."""
+    records = topic_records(spark, tables_dir)
+    topic_src.land_records(records, f"{work}/topic", max(files, records.rdd.getNumPartitions()))
+    return f"{work}/topic"
 
 
 # -- batch jobs over messages ------------------------------------------------
@@ -112,7 +119,10 @@ def alerts_sql_append(spark: SparkSession, tables_dir: str, table: JdbcTable | N
 
     table = table or embedded_table(f"alerts_{uuid.uuid4().hex[:12]}")
     flagged = alert_flag(spark, tables_dir)
-    table.append(flagged.where(F.col("is_fraud_alert")).select(*S.ALERT_COLUMNS))
+    # Rows that come from no topic have no place in one.
+    absent = {name: F.lit(None).cast(kind) for name, kind in (("partition", "int"), ("offset", "bigint"))}
+    source = [F.lit(None).cast("bigint").alias(name) for name in ("query_id", "batch_id")]
+    table.append(S.alert_rows(flagged.withColumns(absent), source))
     return table.read(spark).select(*S.ALERT_COLUMNS)
 
 
@@ -122,7 +132,7 @@ def alerts_sql_append(spark: SparkSession, tables_dir: str, table: JdbcTable | N
 def stream_scores(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every topic record scored as it arrives; the file sink's log makes the output exactly-once."""
     work = work_dir or new_work_dir(spark, "stream-scores")
-    records = topic_src.read_records_stream(spark, folder=_landed_topic(spark, tables_dir, work))
+    records = topic_src.read_records_stream(spark, folder=_topic_files(tables_dir))
     scored = S.score_records(records, _model(spark, tables_dir)).select(*S.SCORE_COLUMNS)
     query = (
         scored.writeStream.format("parquet")
@@ -143,7 +153,7 @@ def _run_alert_service(
     files: int = 1,
     stop_after_batches: int | None = None,
 ) -> None:
-    folder = _landed_topic(spark, tables_dir, work, files)
+    folder = _landed_topic(spark, tables_dir, work, files) if files > 1 else _topic_files(tables_dir)
     model = _model(spark, tables_dir)
     writer = S.AlertBatchWriter(table, quarantine_dir=f"{work}/quarantine", alerts_dir=f"{work}/alerts")
     checkpoint = f"{work}/checkpoint"
@@ -152,8 +162,7 @@ def _run_alert_service(
         # First run: stop cleanly once some micro-batches have committed.
         records = topic_src.read_records_stream(spark, folder=folder, max_files_per_trigger=per_trigger)
         query = S.start_alert_stream(records, model, writer, checkpoint, {"processingTime": "0 seconds"})
-        deadline = time.monotonic() + 600
-        while query.isActive and time.monotonic() < deadline:
+        while query.isActive:
             done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
             if len(done) >= stop_after_batches:
                 break
@@ -192,7 +201,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None
     The alert service writes the same rows beside its alerts.
     """
     work = work_dir or new_work_dir(spark, "stream-quarantine")
-    records = topic_src.read_records_stream(spark, folder=_landed_topic(spark, tables_dir, work))
+    records = topic_src.read_records_stream(spark, folder=_topic_files(tables_dir))
     quarantined = S.quarantined(records)
     query = (
         quarantined.writeStream.format("parquet")
@@ -208,7 +217,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None
 def stream_hourly_alert_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Records and alerts per hour of message time, kept as a complete, rewritten result table."""
     work = work_dir or new_work_dir(spark, "stream-hourly")
-    records = topic_src.read_records_stream(spark, folder=_landed_topic(spark, tables_dir, work))
+    records = topic_src.read_records_stream(spark, folder=_topic_files(tables_dir))
     counts = S.hourly_alert_counts(S.score_records(records, _model(spark, tables_dir)))
     out = f"{work}/hourly"
 

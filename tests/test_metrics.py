@@ -102,3 +102,14 @@ def test_classification_summary(spark):
 
     expected = -(math.log(0.9) + math.log(0.6) + math.log(0.35) + math.log(0.8)) / 4
     assert row.log_loss == pytest.approx(expected)
+
+
+def test_ranking_metrics_survive_large_counts(spark):
+    from paysentry.operators import metrics
+
+    # Two scores: 4e9 positives above, 1e12 negatives below.
+    rows = [(0.9, 4 * 10**9, 0, 4 * 10**9, 0, 4 * 10**9, 10**12), (0.1, 0, 10**12, 4 * 10**9, 10**12, 4 * 10**9, 10**12)]
+    ranked = spark.createDataFrame(rows, "score double, pos long, neg long, cum_pos long, cum_neg long, P long, N long")
+    assert metrics.average_precision(ranked).first().average_precision == 1.0
+    assert metrics.roc_auc(ranked).first().roc_auc == 1.0
+    assert metrics.ranked_summary(ranked, "score").first().average_precision == 1.0

@@ -22,7 +22,16 @@ def test_stream_scores_equal_batch(spark, tables, work):
         assert g.prediction_proba == r.prediction_proba and g.is_fraud_alert == r.is_fraud_alert
 
 
-def test_resume_from_checkpoint_adds_nothing_twice(spark, tables, work):
+def test_two_queries_keep_all_their_alerts_in_one_table(spark, data_root, work):
+    tables = f"{data_root}/sf0.01"
+    table = embedded_table(f"e{uuid.uuid4().hex[:8]}")
+    once = stream_jobs.stream_alerts(spark, tables, table, work_dir=f"{work}/a").count()
+    assert once > 0
+    assert stream_jobs.stream_alerts(spark, tables, table, work_dir=f"{work}/b").count() == 2 * once
+
+
+def test_resume_from_checkpoint_adds_nothing_twice(spark, data_root, work):
+    tables = f"{data_root}/sf0.01"
     once = stream_jobs.stream_alerts(spark, tables, embedded_table(f"a{uuid.uuid4().hex[:8]}"), work_dir=f"{work}/a")
     resumed = stream_jobs.stream_checkpoint_resume(
         spark, tables, embedded_table(f"b{uuid.uuid4().hex[:8]}"), work_dir=f"{work}/b", files=3
@@ -88,12 +97,13 @@ def test_published_day_decodes_to_its_rows(spark, tables, work):
     assert sorted(map(key, decoded), key=repr) == sorted(map(key, rows), key=repr)
 
 
-def test_parquet_alert_copy_matches_sql_table(spark, tables, work):
+def test_parquet_alert_copy_matches_sql_table(spark, data_root, work):
+    tables = f"{data_root}/sf0.01"
     table = embedded_table(f"d{uuid.uuid4().hex[:8]}")
     in_sql = stream_jobs.stream_checkpoint_resume(spark, tables, table, work_dir=work, files=3)
     schema = (
         "step INT, type STRING, amount DOUBLE, oldbalanceOrg DOUBLE, newbalanceOrig DOUBLE, oldbalanceDest DOUBLE, "
-        "newbalanceDest DOUBLE, prediction_proba DOUBLE, is_fraud_alert BOOLEAN, batch_id BIGINT"
+        "newbalanceDest DOUBLE, prediction_proba DOUBLE, is_fraud_alert BOOLEAN, query_id BIGINT, batch_id BIGINT"
     )
     in_lake = spark.read.schema(schema).parquet(f"{work}/alerts").select(*S.ALERT_COLUMNS)
     assert _sorted(in_sql.collect()) == _sorted(in_lake.collect())
