@@ -1,5 +1,3 @@
-import re
-
 import pytest
 
 # Invented rows with the odd cases every corpus operator must take: nulls, empty text, repeated
@@ -7,10 +5,6 @@ import pytest
 BASE = "The quick brown fox jumps over the lazy dog near the old river bank while seven grey geese watch from the far side".split()
 
 
-def words(text):
-    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
-
-
 @pytest.fixture(scope="session")
 def corpus(spark):
     long_text = " ".join(BASE + [f"w{i}" for i in range(120)])
