@@ -22,19 +22,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysentry.functions.json_text import PARSE_OPTIONS, has_trailing_text
 from paysentry.schema import MESSAGE_FIELDS
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-_DIGITS = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DIGITS = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 BODY_SCHEMA = ", ".join(f"{name} VARIANT" for name in MESSAGE_FIELDS) + ", _corrupt STRING"
 
 
 def parse_body(body: Column) -> Column:
     """Struct of VARIANT fields plus ``_corrupt`` (the text, when it is not one JSON object)."""
-    return F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    return F.from_json(body, BODY_SCHEMA, PARSE_OPTIONS)
 
 
 def _kind(v: Column) -> Column:
@@ -59,7 +60,7 @@ def with_checked_fields(df: DataFrame, body_col: str = "body") -> DataFrame:
     p = F.col("__body")
     staged = parsed.withColumns(
         {
-            "__is_object": p.isNotNull() & p.getField("_corrupt").isNull(),
+            "__is_object": p.isNotNull() & p.getField("_corrupt").isNull() & ~has_trailing_text(F.col(body_col)),
             **{f"__kind_{n}": _kind(p.getField(n)) for n in MESSAGE_FIELDS},
             **{f"__text_{n}": _get(p.getField(n), "string") for n in MESSAGE_FIELDS},
             **{f"__double_{n}": _get(p.getField(n), "double") for n in MESSAGE_FIELDS if n not in ("type",)},
