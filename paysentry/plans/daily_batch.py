@@ -85,8 +85,7 @@ def run_batch(
     A day with no bronze rows raises ``FileNotFoundError`` before anything is
     written. The number of gold rows written is observed on the write itself.
     """
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    silver_path, gold_path = lake_paths(lake_dir)
+    silver_path, _ = lake_paths(lake_dir)
     if ds is not None:
         day = bronze_src.as_date(ds)
         rows = bronze_src.daily_scan(spark, bronze_path, day)
@@ -101,7 +100,20 @@ def run_batch(
         # Many days at once: keep each task's output to a run of days.
         silver_rows = cluster_by_day(silver_rows)
     write_days(silver_rows, silver_path)
+    return score_days(spark, model, lake_dir, days, run_ts, keep_probability)
+
 
+def score_days(
+    spark: SparkSession,
+    model: TreeEnsemble,
+    lake_dir: str,
+    days: list,
+    run_ts: dt.datetime | None = None,
+    keep_probability: bool = False,
+) -> BatchResult:
+    """Score the lake's silver rows of ``days`` into gold, replacing these days only."""
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    silver_path, gold_path = lake_paths(lake_dir)
     silver = read_days(spark, silver_path, SILVER_COLUMNS, days=days)
     silver = silver.withColumn("ds", F.col("ds").cast("date"))
     written = Observation("gold")
@@ -133,16 +145,21 @@ def _day(spark: SparkSession, tables_dir: str, ds):
 
 
 def daily_batch_scoring(
-    spark: SparkSession, tables_dir: str, ds=None, run_ts: dt.datetime | None = None, lake_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    ds=None,
+    run_ts: dt.datetime | None = None,
+    lake_dir: str | None = None,
+    model: TreeEnsemble | None = None,
 ) -> DataFrame:
     """Daily job: one drop into silver and gold, replacing that day; returns the gold rows.
 
-    ``ds`` defaults to the latest drop present, ``run_ts`` to the job's start.
+    ``ds`` defaults to the latest drop present, ``run_ts`` to the job's start,
+    ``model`` to the stored one.
     """
     lake = lake_dir or new_work_dir(spark, "lake")
-    result = run_batch(
-        spark, table_path(tables_dir, "transfers"), _model(spark, tables_dir), lake, _day(spark, tables_dir, ds), run_ts
-    )
+    model = model or _model(spark, tables_dir)
+    result = run_batch(spark, table_path(tables_dir, "transfers"), model, lake, _day(spark, tables_dir, ds), run_ts)
     return read_gold(spark, result)
 
 
@@ -158,8 +175,15 @@ def silver_day(spark: SparkSession, tables_dir: str, ds=None, lake_dir: str | No
 def gold_from_silver(
     spark: SparkSession, tables_dir: str, ds=None, run_ts: dt.datetime | None = None, lake_dir: str | None = None
 ) -> DataFrame:
-    """Silver to gold for one day: every silver row scored and stamped."""
-    return daily_batch_scoring(spark, tables_dir, ds, run_ts, lake_dir)
+    """Silver to gold for one day: every silver row scored and stamped.
+
+    Reads the silver of ``lake_dir``; without a lake, the day's silver is built first.
+    """
+    day = bronze_src.as_date(_day(spark, tables_dir, ds))
+    lake = lake_dir or new_work_dir(spark, "lake")
+    if lake_dir is None:
+        silver_day(spark, tables_dir, day, lake)
+    return read_gold(spark, score_days(spark, _model(spark, tables_dir), lake, [day], run_ts))
 
 
 def gold_with_probability(
@@ -195,14 +219,19 @@ def scored_row_count(spark: SparkSession, tables_dir: str, ds=None, lake_dir: st
 
 
 def gold_backfill(
-    spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None, lake_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    run_ts: dt.datetime | None = None,
+    lake_dir: str | None = None,
+    model: TreeEnsemble | None = None,
 ) -> DataFrame:
     """Catch-up run over every drop in bronze: silver and gold for all days.
 
     Deduplication stays per day because ``ds`` is part of every row.
     """
     lake = lake_dir or new_work_dir(spark, "lake")
-    result = run_batch(spark, table_path(tables_dir, "transfers"), _model(spark, tables_dir), lake, None, run_ts)
+    model = model or _model(spark, tables_dir)
+    result = run_batch(spark, table_path(tables_dir, "transfers"), model, lake, None, run_ts)
     gold = read_gold(spark, result)
     report_rows_per_day(gold)
     return gold

@@ -72,12 +72,14 @@ def validate_requests(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _validated_written(spark, tables_dir, out_dir)
 
 
-def decision_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decisions for every valid logged request; rejects are written beside them."""
+def decision_table(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, model: TreeEnsemble | None = None
+) -> DataFrame:
+    """Decisions for every valid logged request by ``model`` or the stored one; rejects are written beside them."""
     from paysentry.plans.scoring_jobs import stored_model
 
     validated = _validated_written(spark, tables_dir, out_dir)
-    return decide(validated.where(F.col("valid")), stored_model(spark, tables_dir))
+    return decide(validated.where(F.col("valid")), model or stored_model(spark, tables_dir))
 
 
 def request_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,6 +112,44 @@ def daily_decision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+ANSWERS = ["rejected", "rule", "model", "all"]
+
+
+def decision_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions held against confirmed outcomes, per kind of answer and for all requests.
+
+    The latest report of a request that says fraud or not is its outcome.
+    """
+    from paysentry.plans.scoring_jobs import stored_model
+
+    reports = spark.read.parquet(table_path(tables_dir, "decision_outcomes")).where(F.col("is_fraud").isin(0, 1))
+    outcomes = reports.groupBy("request_id").agg(F.max(F.struct("reported_at", "is_fraud"))["is_fraud"].alias("outcome"))
+    scored = with_probability(validate(read_requests(spark, tables_dir)), stored_model(spark, tables_dir))
+    answer = F.when(~F.col("valid"), "rejected").when(~D.is_risky("type"), "rule").otherwise("model")
+    stopped = F.col("valid") & D.is_risky("type") & (D.rounded_probability(F.col("probability")) > F.lit(0.5))
+    fraud, honest = F.col("outcome") == 1, F.col("outcome") == 0
+    counts = {
+        "requests": F.lit(True),
+        "confirmed": F.col("outcome").isNotNull(),
+        "frauds": fraud,
+        "caught": fraud & F.col("stopped"),
+        "false_alarms": honest & F.col("stopped"),
+    }
+    judged = scored.select("request_id", answer.alias("answer"), stopped.alias("stopped")).join(outcomes, "request_id", "left")
+    per_answer = judged.groupBy("answer").agg(*[F.count_if(which).alias(name) for name, which in counts.items()])
+    with_all = per_answer.withColumn("answer", F.explode(F.array("answer", F.lit("all"))))
+    every = spark.createDataFrame([(name,) for name in ANSWERS], "answer string").join(with_all, "answer", "left")
+    totals = every.groupBy("answer").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
+    missed = F.col("frauds") - F.col("caught")
+    f2 = F.try_divide(5 * F.col("caught"), 5 * F.col("caught") + 4 * missed + F.col("false_alarms"))
+    return totals.withColumns(
+        {
+            "recall": F.coalesce(F.try_divide("caught", "frauds"), F.lit(0.0)),
+            "f2": F.coalesce(f2, F.lit(0.0)),
+        }
+    )
+
+
 def request_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical bodies sent under two or more request ids, with their id and time range."""
     requests = read_requests(spark, tables_dir).where(F.col("body").isNotNull())

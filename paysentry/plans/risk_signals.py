@@ -4,6 +4,8 @@ Each is a grouped aggregate with a map-side partial step. Distinct senders per
 receiver are counted exactly by first collapsing (day, receiver, sender)
 triples, so a receiver holding a large share of all transfers (a busy
 merchant) never has its rows gathered in one task.
+
+A transfer that was delivered more than once counts once.
 """
 
 from __future__ import annotations
@@ -13,6 +15,12 @@ from pyspark.sql import functions as F
 
 from paysentry.functions.features import nan_to_null
 from paysentry.plans.bronze_jobs import bronze
+from paysentry.schema import SILVER_COLUMNS
+
+
+def one_row_per_transfer(df: DataFrame) -> DataFrame:
+    """Collapse repeated deliveries: rows equal in all but the labels, of which the highest isFraud stays."""
+    return df.groupBy(*SILVER_COLUMNS).agg(F.max("isFraud").alias("isFraud"))
 
 
 def receiver_fan_in(df: DataFrame, min_senders: int = 3) -> DataFrame:
@@ -22,7 +30,7 @@ def receiver_fan_in(df: DataFrame, min_senders: int = 3) -> DataFrame:
     amount_sum (NaN and NULL skipped), fraud_rows and whether the receiver is a
     merchant account (``M`` prefix).
     """
-    present = df.where(F.col("nameDest").isNotNull())
+    present = one_row_per_transfer(df.where(F.col("nameDest").isNotNull()))
     per_pair = present.groupBy("ds", "nameDest", "nameOrig").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(nan_to_null(F.col("amount"))).alias("amount"),
@@ -47,7 +55,7 @@ def receiver_fan_in(df: DataFrame, min_senders: int = 3) -> DataFrame:
 
 def sender_velocity(df: DataFrame, min_transfers: int = 3) -> DataFrame:
     """Senders making at least ``min_transfers`` transfers within one hour (step)."""
-    present = df.where(F.col("nameOrig").isNotNull() & F.col("step").isNotNull())
+    present = one_row_per_transfer(df.where(F.col("nameOrig").isNotNull() & F.col("step").isNotNull()))
     # Two plain aggregations instead of a mixed distinct one, which Spark would
     # expand by copying every row before the shuffle.
     per_pair = present.groupBy("nameOrig", "step", "nameDest").agg(
@@ -92,13 +100,16 @@ def mule_chains(df: DataFrame, hours: int = 24) -> DataFrame:
     account, and no pairs of individual transfers are formed.
     """
     amount = nan_to_null(F.col("amount"))
+    frauds = df.where((F.col("isFraud") == 1) & F.col("nameDest").isNotNull() & F.col("step").isNotNull())
     fraud_in = (
-        df.where((F.col("isFraud") == 1) & F.col("nameDest").isNotNull() & F.col("step").isNotNull())
+        one_row_per_transfer(frauds)
         .groupBy(F.col("nameDest").alias("mule"), F.col("step").alias("step_in"))
         .agg(F.count(F.lit(1)).alias("fraud_in"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("fraud_amount"))
     )
+    # Of all senders, only those that received fraud matter.
+    sent_on = df.where(F.col("step").isNotNull()).join(frauds.select(F.col("nameDest").alias("nameOrig")), "nameOrig", "left_semi")
     out_hours = (
-        df.where(F.col("nameOrig").isNotNull() & F.col("step").isNotNull())
+        one_row_per_transfer(sent_on)
         .groupBy(F.col("nameOrig").alias("mule"), F.col("step").alias("step_out"))
         .agg(
             F.count(F.lit(1)).alias("n_out"),
@@ -141,19 +152,22 @@ def account_drains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect).
+_MOVED = "moved AS (SELECT " + ", ".join(SILVER_COLUMNS) + ", MAX(isFraud) AS isFraud FROM transfers GROUP BY ALL)"
 
-RECEIVER_FAN_IN_SQL = """
+RECEIVER_FAN_IN_SQL = f"""
+WITH {_MOVED}
 SELECT ds, nameDest, starts_with(nameDest, 'M') AS is_merchant, COUNT(DISTINCT nameOrig) AS senders,
        COUNT(*) AS transfers, COALESCE(SUM(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS amount_sum,
        COUNT(*) FILTER (WHERE isFraud = 1) AS fraud_rows
-FROM transfers WHERE nameDest IS NOT NULL
+FROM moved WHERE nameDest IS NOT NULL
 GROUP BY ds, nameDest HAVING COUNT(DISTINCT nameOrig) >= 3
 """
 
-SENDER_VELOCITY_SQL = """
+SENDER_VELOCITY_SQL = f"""
+WITH {_MOVED}
 SELECT nameOrig, step, COUNT(*) AS transfers, COALESCE(SUM(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS amount_sum,
        COUNT(DISTINCT nameDest) AS receivers, COUNT(*) FILTER (WHERE isFraud = 1) AS fraud_rows
-FROM transfers WHERE nameOrig IS NOT NULL AND step IS NOT NULL
+FROM moved WHERE nameOrig IS NOT NULL AND step IS NOT NULL
 GROUP BY nameOrig, step HAVING COUNT(*) >= 3
 """
 
@@ -170,18 +184,18 @@ SELECT ds, type, COUNT(*) AS rows, COUNT(*) FILTER (WHERE drained) AS drained_ro
 FROM t GROUP BY ds, type
 """
 
-MULE_CHAINS_SQL = """
-WITH fraud_in AS (
+MULE_CHAINS_SQL = f"""
+WITH {_MOVED}, fraud_in AS (
   SELECT nameDest AS mule, step AS step_in, COUNT(*) AS fraud_in,
          COALESCE(SUM(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS fraud_amount
-  FROM transfers WHERE isFraud = 1 AND nameDest IS NOT NULL AND step IS NOT NULL
+  FROM moved WHERE isFraud = 1 AND nameDest IS NOT NULL AND step IS NOT NULL
   GROUP BY nameDest, step
 ), onward AS (
   SELECT f.mule, f.step_in, COUNT(t.step) AS onward_transfers,
          COALESCE(SUM(t.amount) FILTER (WHERE NOT isnan(t.amount)), 0.0) AS onward_amount,
          COUNT(t.step) FILTER (WHERE t.type = 'CASH_OUT') AS onward_cash_outs
   FROM fraud_in f
-  LEFT JOIN transfers t ON t.nameOrig = f.mule AND t.step BETWEEN f.step_in AND f.step_in + 24
+  LEFT JOIN moved t ON t.nameOrig = f.mule AND t.step BETWEEN f.step_in AND f.step_in + 24
   GROUP BY f.mule, f.step_in
 )
 SELECT f.mule, f.step_in, f.fraud_in, f.fraud_amount, o.onward_transfers, o.onward_amount, o.onward_cash_outs

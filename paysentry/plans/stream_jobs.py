@@ -129,11 +129,13 @@ def alerts_sql_append(spark: SparkSession, tables_dir: str, table: JdbcTable | N
 # -- streaming jobs ----------------------------------------------------------
 
 
-def stream_scores(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_scores(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, model: TreeEnsemble | None = None
+) -> DataFrame:
     """Every topic record scored as it arrives; the file sink's log makes the output exactly-once."""
     work = work_dir or new_work_dir(spark, "stream-scores")
     records = topic_src.read_records_stream(spark, folder=_topic_files(tables_dir))
-    scored = S.score_records(records, _model(spark, tables_dir)).select(*S.SCORE_COLUMNS)
+    scored = S.score_records(records, model or _model(spark, tables_dir)).select(*S.SCORE_COLUMNS)
     query = (
         scored.writeStream.format("parquet")
         .option("path", f"{work}/scores")

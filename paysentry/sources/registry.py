@@ -2,9 +2,9 @@
 
 Layout under ``root/name``:
 
-- ``versions/<n>/model``   the saved pipeline of version n
-- ``versions/<n>/metrics`` one-row metrics table of the run that made it
-- ``versions/<n>/confusion`` the run's confusion matrix
+- ``versions/<n>/trees``   the node table of version n, which the scoring jobs use
+- ``versions/<n>/model``   the saved pipeline, if it was trained here
+- ``versions/<n>/...``     tables of the run that made it, such as its metrics
 - ``_versions``            one row per registered version
 - ``_aliases``             current (alias, version) pairs, rewritten on change
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,12 @@ class ModelRegistry:
         self.base = f"{root.rstrip('/')}/{name}"
 
     def _read(self, what: str, schema: str) -> DataFrame:
-        path = f"{self.base}/{what}"
-        # Appending no rows creates the folder on first use, so reads never miss it.
-        self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.base}/{what}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def versions(self) -> DataFrame:
         return self._read("_versions", VERSIONS_SCHEMA)
@@ -42,14 +45,15 @@ class ModelRegistry:
         latest = self.versions().agg(F.max("version")).first()[0]
         return int(latest or 0) + 1
 
-    def register(self, model: PipelineModel, metrics: DataFrame, confusion: DataFrame) -> int:
-        """Save the model with its run records as a new version; return the version number."""
+    def register(self, trees: DataFrame, pipeline: PipelineModel | None = None, **records: DataFrame) -> int:
+        """Save a model's node table as a new version, with its pipeline and run records; return the version number."""
         version = self._next_version()
         folder = f"{self.base}/versions/{version}"
-        model.write().overwrite().save(f"{folder}/model")
-        metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
-        confusion.write.mode("overwrite").parquet(f"{folder}/confusion")
-        row = [(version, f"{folder}/model", dt.datetime.now(dt.timezone.utc))]
+        if pipeline is not None:
+            pipeline.write().overwrite().save(f"{folder}/model")
+        for name, table in {"trees": trees, **records}.items():
+            table.write.mode("overwrite").parquet(f"{folder}/{name}")
+        row = [(version, folder, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(row, VERSIONS_SCHEMA).write.mode("append").parquet(
             f"{self.base}/_versions"
         )
@@ -68,5 +72,9 @@ class ModelRegistry:
             raise KeyError(f"no model under alias {alias!r}")
         return int(hit["version"])
 
+    def trees(self, alias: str) -> DataFrame:
+        """The node table of the version under ``alias``."""
+        return self.spark.read.parquet(f"{self.base}/versions/{self.version_of(alias)}/trees")
+
     def load(self, alias: str) -> PipelineModel:
         return PipelineModel.load(f"{self.base}/versions/{self.version_of(alias)}/model")
