@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paysentry.functions.messages import encode, with_decoded
 from paysentry.operators.repeats import repeated_payloads
@@ -129,6 +130,21 @@ def alerts_sql_append(spark: SparkSession, tables_dir: str, table: JdbcTable | N
 # -- streaming jobs ----------------------------------------------------------
 
 
+def serve_alerts(
+    spark: SparkSession,
+    model: TreeEnsemble,
+    topic: str,
+    kafka: dict,
+    table: JdbcTable,
+    checkpoint: str,
+    quarantine_dir: str | None = None,
+) -> StreamingQuery:
+    """Start the live service, from a Kafka topic to the SQL alerts table; it runs until the query is stopped."""
+    records = topic_src.read_records_stream(spark, topic=topic, kafka=kafka)
+    writer = S.AlertBatchWriter(table, quarantine_dir=quarantine_dir)
+    return S.start_alert_stream(records, model, writer, checkpoint)
+
+
 def stream_scores(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, model: TreeEnsemble | None = None
 ) -> DataFrame:

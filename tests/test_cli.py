@@ -1,4 +1,6 @@
 from paysentry.__main__ import main
+from paysentry.plans import stream_jobs, training_jobs
+from paysentry.sources.registry import ModelRegistry
 
 
 def test_cli_runs_a_named_job(spark, tables, tmp_path):
@@ -12,3 +14,25 @@ def test_cli_daily_batch(spark, tables, tmp_path, capsys):
     assert main(["daily-batch", "--tables", tables, "--lake", str(tmp_path / "lake")]) == 0
     assert "gold rows:" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "lake" / "gold")).count() > 0
+
+
+def test_cli_serves_alerts_with_the_registered_model(spark, tables, tmp_path, monkeypatch):
+    registry = ModelRegistry(spark, str(tmp_path), training_jobs.MODEL_NAME)
+    registry.set_alias(training_jobs.SERVING_ALIAS, registry.register(spark.read.parquet(f"{tables}/model_trees.parquet")))
+    started = {}
+
+    class Finished:
+        def awaitTermination(self):
+            started["waited"] = True
+
+    def start(spark, model, topic, kafka, table, checkpoint, quarantine):
+        started.update(trees=len(model.trees), topic=topic, kafka=kafka, table=table, folders=(checkpoint, quarantine))
+        return Finished()
+
+    monkeypatch.setattr(stream_jobs, "serve_alerts", start)
+    monkeypatch.setenv("JDBC_PASSWORD", "made-up")
+    args = ["--registry", str(tmp_path), "--topic", "t", "--kafka", "kafka.bootstrap.servers=h:1", "--jdbc-url", "jdbc:x", "--checkpoint", "c"]
+    assert main(["serve-alerts", *args, "--jdbc", "user=u"]) == 0
+    assert started["waited"] and started["trees"] == 10 and started["topic"] == "t" and started["folders"] == ("c", None)
+    assert started["kafka"] == {"kafka.bootstrap.servers": "h:1"}
+    assert (started["table"].url, started["table"].properties) == ("jdbc:x", {"user": "u", "password": "made-up"})

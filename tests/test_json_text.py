@@ -44,3 +44,10 @@ def test_message_type_is_text_or_a_number(read):
 def test_request_step_ending_in_a_newline_fails(read):
     rows = read(with_checked_fields, [PLAIN.replace(":1,", f":{step},", 1) for step in ('"12"', r'"12\n"')])
     assert [r.bad_fields for r in rows] == [[], ["step"]]
+
+
+def test_bare_nan_beside_nested_objects_and_escapes(read):
+    text = NESTED.replace("2.5", "NaN").replace('"TRANSFER"', r'"a \"} NaN"')
+    rows = read(with_decoded, [text, text + r" \x", text + ",NaN"])
+    assert [r.corrupt for r in rows] == [False, True, True]
+    assert rows[0].type == 'a "} NaN' and rows[0].amount != rows[0].amount
