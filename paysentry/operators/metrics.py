@@ -6,13 +6,11 @@ loss) are one aggregation with a map-side partial step.
 Ranking metrics (average precision, ROC AUC, threshold curves) need, for each
 distinct score, the number of positives and negatives scoring at least that
 high. A single ordered window would run in one task, so the distinct scores
-are cut into ordered buckets at approximate quantile boundaries; running sums
-are taken per bucket in parallel and offset by the totals of the higher
-buckets, a table of at most (groups x buckets) rows. The bucket count grows
-with the number of distinct scores, so one task's window stays bounded. The result is exact: the
-buckets only decide where work is split, not what is counted. The bucket
-boundaries (at most ``buckets - 1`` numbers) are the only values brought to
-the driver.
+are dealt out in descending ranges; running sums are taken per range in
+parallel and offset by the totals of the higher ranges, a table of at most
+(groups + ranges) rows. The result is exact: the ranges only decide where work
+is split, not what is counted. Their number is that of the session's shuffle
+partitions, fewer where adaptive execution merges small ones.
 """
 
 from __future__ import annotations
@@ -22,11 +20,6 @@ from pyspark.sql import functions as F
 
 from paysentry.session import reliable_checkpoint
 
-DEFAULT_BUCKETS = 64
-# Distinct scores per bucket the window of one task should hold, and a cap on buckets.
-SCORES_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 10_000
-
 
 def _zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
@@ -106,17 +99,7 @@ def classification_summary(df: DataFrame, label: str, predicted: Column, probabi
     )
 
 
-def _bisect_right(x: Column, bounds: list[float], lo: int, hi: int) -> Column:
-    """Number of sorted ``bounds`` that are <= x, as a balanced CASE tree (depth log2 n)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(x >= F.lit(bounds[mid]), _bisect_right(x, bounds, mid + 1, hi)).otherwise(
-        _bisect_right(x, bounds, lo, mid)
-    )
-
-
-def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), buckets: int | None = None) -> DataFrame:
+def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), ranges: int | None = None) -> DataFrame:
     """Per group and distinct score: pos, neg, and cum_pos / cum_neg at scores >= it.
 
     Also carries the group totals ``P`` and ``N``.
@@ -127,39 +110,30 @@ def ranked_counts(df: DataFrame, score: str, label: str, group_cols=(), buckets:
         F.count_if(lab == 1).cast("bigint").alias("pos"),
         F.count_if(lab == 0).cast("bigint").alias("neg"),
     )
-    # The distinct-score table is used three times (boundaries, running sums,
-    # bucket totals); it is written once to the shared checkpoint folder.
-    per_score = reliable_checkpoint(per_score)
-    if buckets is None:
-        distinct_scores = per_score.count()
-        buckets = min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-distinct_scores // SCORES_PER_BUCKET)))
-    levels = [i / buckets for i in range(1, buckets)]
-    bounds = per_score.agg(F.percentile_approx(score, levels, 10000)).first()[0] if levels else None
-    bounds = sorted({b for b in (bounds or []) if b is not None})
-    # Bucket k holds the scores below exactly k boundaries; the highest scores are bucket 0.
-    bucket = F.lit(len(bounds)) - _bisect_right(F.col(score), bounds, 0, len(bounds))
-    keyed = per_score.withColumn("_bucket", bucket.cast("int"))
-
-    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(score).desc()).rowsBetween(
+    order = [*group_cols, F.col(score).desc()]
+    ranged = per_score.repartitionByRange(ranges, *order) if ranges else per_score.repartitionByRange(*order)
+    # Partitions are numbered in that order. The numbers are written with the rows, so
+    # that running sums and totals see the same ranges.
+    keyed = reliable_checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+
+    inner = Window.partitionBy(*group_cols, "_range").orderBy(F.col(score).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = keyed.withColumns({"_lpos": F.sum("pos").over(inner), "_lneg": F.sum("neg").over(inner)})
 
-    # Totals per bucket: at most (groups x buckets) rows, so the offset window and the join are small.
-    totals = keyed.groupBy(*group_cols, "_bucket").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
-    order = Window.partitionBy(*group_cols).orderBy("_bucket")
+    # Totals per range: at most (groups + ranges) rows, so the offset window is small.
+    totals = keyed.groupBy(*group_cols, "_range").agg(F.sum("pos").alias("_rpos"), F.sum("neg").alias("_rneg"))
+    higher = Window.partitionBy(*group_cols).orderBy("_range")
     whole = Window.partitionBy(*group_cols)
     offsets = totals.select(
         *group_cols,
-        "_bucket",
-        (F.sum("_bpos").over(order) - F.col("_bpos")).alias("_opos"),
-        (F.sum("_bneg").over(order) - F.col("_bneg")).alias("_oneg"),
-        F.sum("_bpos").over(whole).cast("bigint").alias("P"),
-        F.sum("_bneg").over(whole).cast("bigint").alias("N"),
-    )
-    joined = local.join(F.broadcast(offsets), [*group_cols, "_bucket"], "inner") if group_cols else local.join(
-        F.broadcast(offsets), ["_bucket"], "inner"
+        "_range",
+        (F.sum("_rpos").over(higher) - F.col("_rpos")).alias("_opos"),
+        (F.sum("_rneg").over(higher) - F.col("_rneg")).alias("_oneg"),
+        F.sum("_rpos").over(whole).cast("bigint").alias("P"),
+        F.sum("_rneg").over(whole).cast("bigint").alias("N"),
     )
+    joined = local.join(offsets, [*group_cols, "_range"])
     return joined.select(
         *group_cols,
         F.col(score),

@@ -92,8 +92,8 @@ def run_batch(
         days = [day]
     else:
         rows = bronze_src.read_bronze(spark, bronze_path)
-        # One date per drop; other days that the lake holds are left alone.
-        days = [row.ds for row in rows.select("ds").distinct().orderBy("ds").collect()]
+        # Other days that the lake holds are left alone.
+        days = _drops(rows)
 
     silver_rows = build_silver(rows)
     if ds is None:
@@ -130,6 +130,11 @@ def read_gold(spark: SparkSession, result: BatchResult, keep_probability: bool =
     return gold.withColumn("ds", F.col("ds").cast("date"))
 
 
+def _drops(bronze: DataFrame) -> list:
+    """The days that bronze holds, one date each."""
+    return [row.ds for row in bronze.select("ds").distinct().orderBy("ds").collect()]
+
+
 def _model(spark: SparkSession, tables_dir: str) -> TreeEnsemble:
     from paysentry.plans.scoring_jobs import stored_model
 
@@ -250,9 +255,22 @@ def gold_rows_per_day(gold: DataFrame) -> DataFrame:
     return gold.groupBy("ds").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def gold_for_reports(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Gold rows of every drop in bronze, without writing anything.
+
+    They are read from the gold layer of ``lake_dir``, which a backfill has
+    filled; without a lake, bronze is cleaned and scored within the report.
+    """
+    bronze = bronze_src.read_bronze(spark, table_path(tables_dir, "transfers"))
+    if lake_dir is None:
+        return score_silver(build_silver(bronze), _model(spark, tables_dir), dt.datetime.now(dt.timezone.utc))
+    gold = read_days(spark, lake_paths(lake_dir)[1], GOLD_COLUMNS, days=_drops(bronze))
+    return gold.withColumn("ds", F.col("ds").cast("date"))
+
+
 def daily_alert_rate(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Scored rows and predicted fraud share per drop, over the backfilled gold layer."""
-    gold = gold_backfill(spark, tables_dir, lake_dir=lake_dir)
+    """Scored rows and predicted fraud share per drop; reads the gold layer of ``lake_dir`` if one is given."""
+    gold = gold_for_reports(spark, tables_dir, lake_dir)
     return gold.groupBy("ds").agg(
         F.count(F.lit(1)).alias("scored_rows"),
         F.count_if(F.col("prediction_isfraud") == 1).cast("bigint").alias("predicted_fraud"),
@@ -283,8 +301,8 @@ def alerted_receivers(gold: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_alerted_receivers(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Lead list for mule-account review across all gold days."""
-    return alerted_receivers(gold_backfill(spark, tables_dir, lake_dir=lake_dir))
+    """Lead list for mule-account review across all gold days; reads the gold layer of ``lake_dir`` if one is given."""
+    return alerted_receivers(gold_for_reports(spark, tables_dir, lake_dir))
 
 
 # Reference SQL (DuckDB dialect). Daily jobs default to the latest drop; silver

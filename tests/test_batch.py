@@ -121,3 +121,12 @@ def test_daily_scan_prunes_day_folders(spark, tables, work):
     assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect()))
     with pytest.raises(FileNotFoundError):
         daily_scan(spark, folder, "2031-01-01")
+
+
+def test_reports_read_an_existing_gold_layer(spark, tables, work):
+    gold = daily_batch.gold_backfill(spark, tables, run_ts=RUN_TS, lake_dir=work)
+    # Made up for the test: a day that the lake holds and bronze does not.
+    gold.withColumn("ds", F.lit("2031-01-01").cast("date")).write.partitionBy("ds").mode("append").parquet(f"{work}/gold")
+    for report in (daily_batch.daily_alert_rate, daily_batch.top_alerted_receivers):
+        stored, scored = (sorted(map(tuple, rows.collect())) for rows in (report(spark, tables, lake_dir=work), report(spark, tables)))
+        assert stored and [row[:4] for row in stored] == [row[:4] for row in scored]

@@ -53,7 +53,7 @@ def test_ranked_metrics_match_brute_force(spark, seed):
     # Few distinct values, so ties are common.
     scores = [round(rng.random(), 2) for _ in range(n)]
     df = frame(spark, labels, scores)
-    ranked = M.ranked_counts(df, "probability", "isFraud", buckets=7)
+    ranked = M.ranked_counts(df, "probability", "isFraud", ranges=7)
     ap = M.average_precision(ranked).first().average_precision
     auc = M.roc_auc(ranked).first().roc_auc
     exp_ap, exp_auc = brute_force(labels, scores)
@@ -113,3 +113,16 @@ def test_ranking_metrics_survive_large_counts(spark):
     assert metrics.average_precision(ranked).first().average_precision == 1.0
     assert metrics.roc_auc(ranked).first().roc_auc == 1.0
     assert metrics.ranked_summary(ranked, "score").first().average_precision == 1.0
+
+
+def test_ranges_are_numbered_by_group_and_falling_score(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.random(), rng.randint(0, 1)) for g in ("a", "b", "c") for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, probability double, isFraud int")
+    ranked = M.ranked_counts(df, "probability", "isFraud", ["g"], ranges=11)
+    got = {(r.g, r.probability): (r.cum_pos, r.cum_neg, r.P, r.N) for r in ranked.collect()}
+    assert len(got) == len(rows)
+    for group, score, _ in rows:
+        labels = [(label, s >= score) for g, s, label in rows if g == group]
+        positives, negatives = ([above for label, above in labels if label == kind] for kind in (1, 0))
+        assert got[group, score] == (sum(positives), sum(negatives), len(positives), len(negatives))
