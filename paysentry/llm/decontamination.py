@@ -1,6 +1,8 @@
-"""Finding benchmark items inside training documents, exact or with a few edits.
+"""Finding benchmark items, or parts of them, inside training documents, exact or with a few edits.
 
-A passage within ``d`` edits of an item of ``m`` characters shares at least
+A document need not hold a whole item to give it away: any ``REGION``
+consecutive bytes of a longer item count as well. A passage within
+``d`` edits of an item or region of ``m`` bytes shares at least
 ``m + 1 - q * (d + 1)`` of its q-grams, and these lie on neighbouring diagonals
 (document position minus item position). Shared q-grams are counted in
 overlapping bands of diagonals; a banded alignment checks the bands that reach
@@ -12,6 +14,7 @@ every block is held against all documents.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -25,8 +28,10 @@ from pyspark.sql import functions as F
 from paysentry.llm import text_arrays as ta
 
 Q = 12
-# Edits allowed, as a share of the item's length.
+# Edits allowed, as a share of the length of the item or region.
 MAX_EDITS = 0.05
+# Bytes of an item that count as a leak by themselves.
+REGION = 100
 # Benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
 
@@ -41,6 +46,28 @@ def edit_budget(length: np.ndarray) -> np.ndarray:
     return np.minimum(np.floor(length * MAX_EDITS), length // Q - 1).astype(np.int64)
 
 
+def least_shared(length: np.ndarray) -> np.ndarray:
+    """Q-grams that a passage within the edit budget surely shares, by length."""
+    return length + 1 - Q * (edit_budget(length) + 1)
+
+
+def _bands(text: np.ndarray, item: np.ndarray, diagonal: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """(text, item, first diagonal, band width) of the bands with enough shared q-grams for ``length``, given by item."""
+    # A passage's diagonals spread over at most the budget: one of two overlapping bands holds them all.
+    width, least = 2 * (edit_budget(length) + 1), least_shared(length)
+    found = []
+    for shift in (0, 1):
+        band = (diagonal + shift * (width[item] // 2)) // width[item]
+        keys = np.stack([text, item, band])
+        order = np.lexsort(keys[::-1])
+        keys = keys[:, order]
+        new = np.flatnonzero(np.append(True, (np.diff(keys, axis=1) != 0).any(axis=0))) if len(order) else order
+        shared = np.diff(np.append(new, len(order)))
+        text_, item_, band_ = keys[:, new[shared >= least[keys[1, new]]]]
+        found.append(np.stack([text_, item_, band_ * width[item_] - shift * (width[item_] // 2), width[item_]]))
+    return np.concatenate(found, axis=1)
+
+
 def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of the texts as they are compared; code points keep their positions."""
     body, offsets = ta.text_bytes(pc.utf8_lower(texts))
@@ -58,6 +85,9 @@ class ItemBlock:
     places: np.ndarray
     known: np.ndarray
 
+    def item(self, index: int) -> np.ndarray:
+        return self.body[self.offsets[index] : self.offsets[index + 1]]
+
     @classmethod
     def build(cls, ids: list[int], texts: list[str]) -> ItemBlock:
         body, offsets = folded(pa.array(texts, pa.string()))
@@ -68,8 +98,8 @@ class ItemBlock:
         known[grams >> np.uint64(64 - _FILTER_BITS)] = True
         return cls(ids, body, offsets, grams[order], starts[order], known)
 
-    def candidates(self, body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(text, item, first diagonal, band width) of every band with enough shared q-grams."""
+    def candidates(self, body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bands that may hold a whole item, and bands that may hold a region of a longer one."""
         grams = ta.RangeHash(ta.byte_symbols(body)).windows(Q)
         at = np.flatnonzero(self.known[grams >> np.uint64(64 - _FILTER_BITS)])
         first = np.searchsorted(self.grams, grams[at], side="left")
@@ -81,21 +111,9 @@ class ItemBlock:
         item = np.searchsorted(self.offsets, place, side="right") - 1
         diagonal = (at[row] - offsets[text[row]]) - (place - self.offsets[item])
         length = np.diff(self.offsets)
-        budget = edit_budget(length)
-        # A passage's diagonals spread over at most ``budget``: one of two overlapping bands holds them all.
-        width = 2 * (budget + 1)
-        found = []
-        for shift in (0, 1):
-            band = (diagonal + shift * (width[item] // 2)) // width[item]
-            keys = np.stack([text[row], item, band])
-            order = np.lexsort(keys[::-1])
-            keys = keys[:, order]
-            new = np.flatnonzero(np.append(True, (np.diff(keys, axis=1) != 0).any(axis=0))) if len(order) else order
-            shared = np.diff(np.append(new, len(order)))
-            enough = shared >= length[keys[1, new]] + 1 - Q * (budget[keys[1, new]] + 1)
-            text_, item_, band_ = keys[:, new[enough]]
-            found.append(np.stack([text_, item_, band_ * width[item_] - shift * (width[item_] // 2), width[item_]]))
-        return tuple(np.concatenate(found, axis=1))
+        longer = length[item] > REGION
+        whole = _bands(text[row], item, diagonal, length)
+        return whole, _bands(text[row][longer], item[longer], diagonal[longer], np.full(len(length), REGION))
 
 
 def align_in_band(item: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, int, int]:
@@ -133,24 +151,114 @@ def align_in_band(item: np.ndarray, text: np.ndarray, first: int, width: int) ->
     return int(cost[end]), max(0, int(begin[end])), min(int(diagonals[end]) + len(item), len(text))
 
 
+@dataclass
+class Stretch:
+    """Bytes ``item_start:item_end`` of an item found at ``start:end`` of a text, on diagonals ``first:last``."""
+
+    item_start: int
+    item_end: int
+    start: int
+    end: int
+    first: int
+    last: int
+
+    def overlaps(self, other: Stretch) -> bool:
+        return max(self.start, other.start) < min(self.end, other.end) and max(self.item_start, other.item_start) < min(self.item_end, other.item_end)
+
+    def joined(self, other: Stretch) -> Stretch:
+        return Stretch(
+            min(self.item_start, other.item_start),
+            max(self.item_end, other.item_end),
+            min(self.start, other.start),
+            max(self.end, other.end),
+            min(self.first, other.first),
+            max(self.last, other.last),
+        )
+
+
+def stretches_in_band(item: np.ndarray, text: np.ndarray, first: int, width: int) -> list[Stretch]:
+    """Stretches of ``item`` whose regions of ``REGION`` bytes are in ``text`` within the edit budget.
+
+    Only diagonals ``first .. first + width - 1`` are looked at. Every stretch
+    starts and ends with a shared q-gram.
+    """
+    at = first + np.arange(len(item) + width - 1)
+    reached = np.where((at >= 0) & (at < len(text)), text[np.clip(at, 0, len(text) - 1)], -1)
+    differs = np.lib.stride_tricks.sliding_window_view(reached, width) != item[:, None]
+    equal = np.zeros((len(item) + 1, width), np.int32)
+    np.cumsum(~differs, axis=0, out=equal[1:])
+    grams = equal[Q:] - equal[:-Q] == Q
+    shared = np.append(0, np.cumsum(grams.sum(axis=1)))
+    inside = REGION - Q + 1
+    starts = np.flatnonzero(shared[inside:] - shared[:-inside] >= least_shared(np.int64(REGION)))
+    # The alignment of ``align_in_band`` for all regions at once, without their places.
+    cost = np.zeros((len(starts), width), np.int16)
+    steps = np.arange(width, dtype=np.int16)
+    for row in range(REGION):
+        paired = cost + differs[starts + row]
+        np.minimum(paired[:, :-1], cost[:, 1:] + 1, out=paired[:, :-1])
+        cost = np.minimum.accumulate(paired - steps, axis=1) + steps
+    starts = starts[cost.min(axis=1) <= edit_budget(np.int64(REGION))]
+    found = []
+    for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []:
+        rows = run[0] + np.flatnonzero(grams[run[0] : run[-1] + inside].any(axis=1))
+        low, high = int(rows[0]), int(rows[-1])
+        start = first + low + int(np.flatnonzero(grams[low])[0])
+        end = first + high + int(np.flatnonzero(grams[high])[-1]) + Q
+        found.append(Stretch(low, high + Q, start, end, first, first + width))
+    return found
+
+
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int64())])
 _DDL = "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint"
 
 
+def _passages(block: ItemBlock, body: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """(text, item, start, end, edits) of every passage, in bytes; one passage can come more than once."""
+    budget = edit_budget(np.diff(block.offsets))
+    whole, partial = (bands.T.tolist() for bands in block.candidates(body, offsets))
+    complete = defaultdict(list)
+    for text, item, first, width in whole:
+        wanted, document = block.item(item), body[offsets[text] : offsets[text + 1]]
+        edits, start, end = align_in_band(wanted, document, first, width)
+        if edits <= budget[item]:
+            complete[text, item].append((start, end))
+            yield text, item, start, end, edits
+    parts = defaultdict(list)
+    for text, item, first, width in partial:
+        wanted, document = block.item(item), body[offsets[text] : offsets[text + 1]]
+        # Beside a whole item, the band has no room for another region.
+        if any(start - first < REGION - width and first + width + len(wanted) - end < REGION - width for start, end in complete[text, item]):
+            continue
+        for stretch in stretches_in_band(wanted, document, first, width):
+            if any(start <= stretch.start and stretch.end <= end for start, end in complete[text, item]):
+                continue
+            # Neighbouring bands can each see a piece of one passage.
+            apart = []
+            for other in parts[text, item]:
+                if stretch.overlaps(other):
+                    stretch = stretch.joined(other)
+                else:
+                    apart.append(other)
+            parts[text, item] = [*apart, stretch]
+    for (text, item), stretches in parts.items():
+        document = body[offsets[text] : offsets[text + 1]]
+        for s in stretches:
+            edits, _, _ = align_in_band(block.item(item)[s.item_start : s.item_end], document, s.first + s.item_start, s.last - s.first)
+            yield text, item, s.start, s.end, edits
+
+
 def _search(block: ItemBlock):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        budget = edit_budget(np.diff(block.offsets))
         for piece in ta.pieces(batches):
             body, offsets = folded(piece.column("text"))
             doc_ids = piece.column("doc_id").to_pylist()
             found = {}
-            for text, item, first, width in zip(*(column.tolist() for column in block.candidates(body, offsets))):
+            for text, item, start, end, edits in _passages(block, body, offsets):
                 document = body[offsets[text] : offsets[text + 1]]
-                edits, start, end = align_in_band(block.body[block.offsets[item] : block.offsets[item + 1]], document, first, width)
-                if edits <= budget[item]:
-                    # The two bands of one passage report it twice.
-                    place = [len(document[:at].tobytes().decode("utf-8", "ignore")) for at in (start, end)]
-                    found[text, item, place[0]] = [doc_ids[text], block.ids[item], *place, edits]
+                # The two bands of one passage report it twice.
+                place = [len(document[:at].tobytes().decode("utf-8", "ignore")) for at in (start, end)]
+                found[text, item, place[0]] = [doc_ids[text], block.ids[item], *place, edits]
             rows = list(found.values())
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in range(5)], schema=_SCHEMA)
 
@@ -173,10 +281,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[ItemBlock]:
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per passage of ``docs`` that matches a benchmark item within its edit budget.
+    """One row per passage of ``docs`` that matches a benchmark item, or ``REGION`` bytes of it or more, within the edit budget.
 
     Returns doc_id, item_id, start and end of the passage in code points, and
-    the number of edits in bytes. Clean documents have no row. Null texts match
+    the number of edits in bytes between it and the part of the item it matches. Clean documents have no row. Null texts match
     nothing, nor do items without an id or with fewer than ``Q`` bytes.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

@@ -21,6 +21,50 @@ def test_benchmark_passages_with_edits(spark, corpus, no_rows):
     assert decontamination.find_benchmark_passages(corpus, benchmark.where("false")).collect() == []
 
 
+def test_part_of_a_long_benchmark_item(spark):
+    item = " ".join(f"{crc32(bytes([i])):08x}" for i in range(44))[:394]
+    cut = item[60:360]
+    few, many = (cut[:100] + cut[100 : 100 + n].translate(str.maketrans("0123456789abcdef ", "z" * 17)) + cut[100 + n :] for n in (3, 30))
+    texts = ["é " + cut + " ñ", few, many, item[200:290], item, item[:150] + "z" * 19 + item[169:], item[50:150] + "zzz " * 50 + item[250:], "zz " * 40 + item[:199]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.edits) for r in found) == [
+        (0, 2, 302, 0),
+        (1, 0, 300, 3),
+        (2, 0, 100, 0),
+        (2, 130, 300, 0),
+        (4, 0, 394, 0),
+        (5, 0, 394, 19),
+        (6, 0, 100, 0),
+        (6, 300, 444, 0),
+        (7, 120, 319, 0),
+    ]
+
+
+def test_regions_equal_full_edit_distance():
+    rng = np.random.default_rng(6)
+    size = decontamination.REGION
+    outcomes = set()
+    for edits in range(3, 9):
+        item = rng.integers(97, 123, size + 30, np.uint8)
+        text = item.tolist()
+        for at in sorted(rng.choice(np.arange(15, size + 15), edits, replace=False), reverse=True):
+            text[at : at + 1] = [[], [65], [65, text[at]]][rng.integers(3)]
+        least = size
+        for begin in range(len(item) - size + 1):
+            row = np.zeros(len(text) + 1, int)
+            for i, char in enumerate(item[begin : begin + size].tolist(), 1):
+                new = [i]
+                for j, other in enumerate(text, 1):
+                    new.append(min(row[j - 1] + (char != other), row[j] + 1, new[-1] + 1))
+                row = np.array(new)
+            least = min(least, row.min())
+        found = decontamination.stretches_in_band(item, np.array(text, np.uint8), -10, 20)
+        assert bool(found) == (least <= decontamination.edit_budget(np.int64(size)))
+        outcomes.add(bool(found))
+    assert outcomes == {True, False}
+
+
 def test_alignment_equals_full_edit_distance():
     rng = np.random.default_rng(5)
     for _ in range(60):
