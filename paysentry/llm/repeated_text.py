@@ -35,10 +35,9 @@ STRING_BYTES = 100
 
 PIECE_WINDOWS = 8
 
-# A path's place in one number: start, distance to its anchor and number of windows (both at most
-# 127), whether it is removed, whether it branches.
-_REMOVED, _BRANCHES, _COUNT_BITS = 1, 2, 7
-_COUNT_MASK = (1 << _COUNT_BITS) - 1
+# A path's place in one number: start, distance to its anchor and number of windows (both in
+# ``Repeats.count_bits``), whether it is removed, whether it branches.
+_REMOVED, _BRANCHES = 1, 2
 
 
 @dataclass(frozen=True)
@@ -50,6 +49,11 @@ class Repeats:
     words: bool
     keep_first: bool
 
+    @property
+    def count_bits(self) -> int:
+        """Bits that hold the number of windows with one anchor, and any window's distance to it."""
+        return (self.width - self.anchor + 1).bit_length()
+
     def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         body, offsets = ta.text_bytes(texts)
         if not self.words:
@@ -141,15 +145,16 @@ def _path_places(paths: DataFrame, rule: Repeats, name: str) -> DataFrame:
         (F.min("content").over(anchor) != F.max("content").over(anchor)).alias("branches"),
     )
     flags = F.col("removed").cast("bigint") * _REMOVED + (F.col("stands") & F.col("branches")).cast("bigint") * _BRANCHES
-    place = F.shiftleft(F.shiftleft(F.shiftleft("start", _COUNT_BITS) + F.col("lead"), _COUNT_BITS) + F.col("windows"), 2) + flags
+    place = F.shiftleft(F.shiftleft(F.shiftleft("start", rule.count_bits) + F.col("lead"), rule.count_bits) + F.col("windows"), 2) + flags
     return judged.where(flags > 0).groupBy("doc_id").agg(F.collect_list(place).alias(name))
 
 
-def _unpack(paths: np.ndarray, flag: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(rule: Repeats, paths: np.ndarray, flag: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, last window and anchor of the paths that have ``flag``."""
     paths = paths[(paths & flag) > 0] >> 2
-    start = paths >> 2 * _COUNT_BITS
-    return start, start + (paths & _COUNT_MASK) - 1, start + ((paths >> _COUNT_BITS) & _COUNT_MASK)
+    mask = (1 << rule.count_bits) - 1
+    start = paths >> 2 * rule.count_bits
+    return start, start + (paths & mask) - 1, start + ((paths >> rule.count_bits) & mask)
 
 
 def _branching(rule: Repeats, piece: pa.RecordBatch, name: str) -> tuple[np.ndarray, ...] | None:
@@ -161,7 +166,7 @@ def _branching(rule: Repeats, piece: pa.RecordBatch, name: str) -> tuple[np.ndar
     if not branches.any():
         return None
     symbols, offsets = rule.symbols(piece.column("text"))
-    return symbols, offsets, piece.column("doc_id").to_numpy(), owner[branches], *_unpack(paths, _BRANCHES)
+    return symbols, offsets, piece.column("doc_id").to_numpy(), owner[branches], *_unpack(rule, paths, _BRANCHES)
 
 
 def _steps(count: np.ndarray) -> np.ndarray:
@@ -218,10 +223,10 @@ def _single_windows(rule: Repeats) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
-def removed_symbols(size: int, width: int, paths: np.ndarray, windows: np.ndarray) -> np.ndarray:
+def removed_symbols(size: int, rule: Repeats, paths: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Which of a text's symbols lie in a removed window."""
-    first, last, _ = _unpack(paths, _REMOVED)
-    return ta.covered(np.concatenate([first, windows]), np.concatenate([last, windows]) + width, size)
+    first, last, _ = _unpack(rule, paths, _REMOVED)
+    return ta.covered(np.concatenate([first, windows]), np.concatenate([last, windows]) + rule.width, size)
 
 
 def _marked(texts: DataFrame, rule: Repeats) -> DataFrame:
@@ -237,7 +242,7 @@ def _marked(texts: DataFrame, rule: Repeats) -> DataFrame:
     return placed.join(by_text.hint("shuffle_hash"), "doc_id", "left")
 
 
-def _apply(rule: Repeats, cut: Callable[[bytes, int, np.ndarray, np.ndarray], tuple]):
+def _apply(rule: Repeats, cut: Callable[[bytes, Repeats, np.ndarray, np.ndarray], tuple]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = np.empty(0, np.int64)
         for batch in batches:
@@ -245,21 +250,21 @@ def _apply(rule: Repeats, cut: Callable[[bytes, int, np.ndarray, np.ndarray], tu
             for doc_id, text, *places in zip(*(batch.column(name) for name in ("doc_id", "text", "paths", "pieces", "windows"))):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 paths, pieces, windows = (place.values.to_numpy() if place.is_valid else nothing for place in places)
-                rows.append((doc_id.as_py(), *cut(data, rule.width, np.concatenate([paths, pieces]), windows)))
+                rows.append((doc_id.as_py(), *cut(data, rule, np.concatenate([paths, pieces]), windows)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=[str(i) for i in range(len(rows[0]))])
 
     return run
 
 
-def _cut_words(data: bytes, width: int, paths: np.ndarray, windows: np.ndarray) -> tuple[int, int, str]:
+def _cut_words(data: bytes, rule: Repeats, paths: np.ndarray, windows: np.ndarray) -> tuple[int, int, str]:
     words = data.split()
-    removed = removed_symbols(len(words), width, paths, windows)
+    removed = removed_symbols(len(words), rule, paths, windows)
     return len(words), int(removed.sum()), hashlib.sha256(b" ".join(compress(words, (~removed).tolist()))).hexdigest()
 
 
-def _cut_bytes(data: bytes, width: int, paths: np.ndarray, windows: np.ndarray) -> tuple[int, int, int, str]:
-    removed = removed_symbols(len(data), width, paths, windows)
+def _cut_bytes(data: bytes, rule: Repeats, paths: np.ndarray, windows: np.ndarray) -> tuple[int, int, int, str]:
+    removed = removed_symbols(len(data), rule, paths, windows)
     spans = int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))
     kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
     return len(data), int(removed.sum()), spans, hashlib.sha256(kept).hexdigest()
