@@ -5,32 +5,31 @@ A model is a weighted sum of regression trees stored one node per row:
 tree_weight``. A split sends a row left when the feature value is neither NULL
 nor NaN and is ``<= threshold``, otherwise right.
 
-Scoring compiles the trees into one nested ``CASE WHEN`` expression per tree,
-so it runs inside whole-stage code generation on every executor with no Python
-worker. The node table is read once on the driver, which is safe because its
-size is checked first; ensembles too large to inline are scored by a
-vectorised NumPy walk in an Arrow-batched pandas UDF that receives only the
-model's input columns.
+Scoring is a native expression, so it runs on every executor with no Python
+worker. A tree becomes one nested ``CASE WHEN``; as that doubles with every
+level, trees deeper than ``NESTED_LEVELS`` are walked node by node through
+arrays instead. The node table is read once on the driver, which is safe
+because its size is checked first.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paysentry.functions.features import feature_columns
 from paysentry.schema import MODEL_FEATURES
 
 # Largest node table read onto the driver at all.
 MAX_MODEL_NODES = 1_000_000
-# Largest ensemble compiled into an inline expression; bigger ones use a pandas UDF.
-INLINE_NODE_LIMIT = 4096
+# Deepest tree written out as a nested CASE WHEN.
+NESTED_LEVELS = 6
 
 TREE_CHECK_SCHEMA = "tree_id INT, nodes BIGINT, leaves BIGINT, depth INT, tree_weight DOUBLE, valid BOOLEAN"
 
@@ -123,80 +122,87 @@ def check_trees(model_trees: DataFrame) -> DataFrame:
     return model_trees.groupBy("tree_id").applyInPandas(check, TREE_CHECK_SCHEMA)
 
 
+def _literal_array(values: Sequence, kind: str) -> Column:
+    """A constant array, passed as text because one literal per value is slow to build."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
+
+
 @dataclass(frozen=True)
 class Tree:
     weight: float
     nodes: dict  # node_id -> (feature, threshold, left, right, leaf_value)
 
+    @cached_property
+    def positions(self) -> dict[int, int]:
+        """node_id -> place of the node in ascending order of ids."""
+        return {nid: i for i, nid in enumerate(sorted(self.nodes))}
 
-@dataclass
-class TreeEnsemble:
-    """A validated ensemble ready to score."""
-
-    trees: list[Tree] = field(default_factory=list)
-
-    @property
-    def node_count(self) -> int:
-        return sum(len(t.nodes) for t in self.trees)
+    @cached_property
+    def depth(self) -> int:
+        depth, level = 0, [0]
+        while level := [child for nid in level if self.nodes[nid][0] is not None for child in self.nodes[nid][2:4]]:
+            depth += 1
+        return depth
 
-    @property
-    def features(self) -> list[str]:
-        used = {n[0] for t in self.trees for n in t.nodes.values() if n[0] is not None}
-        return [f for f in MODEL_FEATURES if f in used]
+    def leaf_result(self, values: dict[str, Column], results: dict[int, float]) -> Column:
+        """The entry of ``results``, by node_id, for the leaf that a row reaches; as a double."""
+        if self.depth > NESTED_LEVELS:
+            by_place = [float(results.get(nid, 0.0)) for nid in self.positions]
+            return F.get(_literal_array(by_place, "double"), self._walk(values))
 
-    # -- inline expression -------------------------------------------------
-    def _tree_expr(self, tree: Tree, values: dict[str, Column]) -> Column:
         def build(nid: int) -> Column:
-            feature, threshold, left, right, leaf = tree.nodes[nid]
+            feature, threshold, left, right, _ = self.nodes[nid]
             if feature is None:
-                return F.lit(tree.weight * leaf)
+                return F.lit(float(results[nid]))
             return F.when(values[feature] <= F.lit(threshold), build(left)).otherwise(build(right))
 
         return build(0)
 
+    def _walk(self, values: dict[str, Column]) -> Column:
+        """Position of the leaf that a row reaches, one step per level; a leaf leads to itself."""
+        names = sorted({node[0] for node in self.nodes.values() if node[0] is not None})
+        place = self.positions
+        rows = [(names.index(f), t, place[a], place[b]) if f is not None else (0, 0.0, place[nid], place[nid]) for nid, (f, t, a, b, _) in sorted(self.nodes.items())]
+        feature, threshold, left, right = (_literal_array(part, kind) for part, kind in zip(zip(*rows), ("int", "double", "int", "int")))
+        inputs = F.array(*[values[name].cast("double") for name in names])
+
+        def step(at: Column, _: Column) -> Column:
+            return F.when(F.get(inputs, F.get(feature, at)) <= F.get(threshold, at), F.get(left, at)).otherwise(F.get(right, at))
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), F.lit(place[0]), step)
+
+
+def search_tree(feature: str, thresholds: list[float]) -> Tree:
+    """A balanced tree whose leaf value is the number of ascending ``thresholds`` below a row's value.
+
+    A missing value lies above them all, as at any split.
+    """
+    nodes: dict[int, tuple] = {}
+
+    def build(nid: int, low: int, high: int) -> None:
+        if low == high:
+            nodes[nid] = (None, None, None, None, float(low))
+            return
+        middle = (low + high) // 2
+        nodes[nid] = (feature, thresholds[middle], 2 * nid + 1, 2 * nid + 2, None)
+        build(2 * nid + 1, low, middle)
+        build(2 * nid + 2, middle + 1, high)
+
+    build(0, 0, len(thresholds))
+    return Tree(1.0, nodes)
+
+
+@dataclass
+class TreeEnsemble:
+    """A validated ensemble ready to score."""
+
+    trees: list[Tree] = field(default_factory=list)
+
     def margin_column(self, values: dict[str, Column] | None = None) -> Column:
         """Weighted sum of the leaves reached, as one native expression."""
         values = values or feature_values()
-        total = None
-        for tree in self.trees:
-            term = self._tree_expr(tree, values)
-            total = term if total is None else total + term
-        return (total if total is not None else F.lit(0.0)).cast("double")
-
-    # -- vectorised walk for large ensembles --------------------------------
-    def margin_numpy(self, columns: dict[str, np.ndarray], n: int) -> np.ndarray:
-        """Margins of ``n`` rows; each tree is walked level by level with array gathers."""
-        names = self.features
-        matrix = np.column_stack([columns[f] for f in names]) if names else np.zeros((n, 0))
-        rows = np.arange(n)
-        total = np.zeros(n)
-        for tree in self.trees:
-            ids = sorted(tree.nodes)
-            dense = {nid: i for i, nid in enumerate(ids)}
-            size = len(ids)
-            feature = np.zeros(size, dtype=np.int64)
-            threshold = np.zeros(size)
-            left = np.arange(size)
-            right = np.arange(size)
-            value = np.zeros(size)
-            leaf = np.zeros(size, dtype=bool)
-            for nid, (feat, thr, lc, rc, val) in tree.nodes.items():
-                i = dense[nid]
-                if feat is None:
-                    leaf[i], value[i] = True, val
-                else:
-                    feature[i], threshold[i] = names.index(feat), thr
-                    left[i], right[i] = dense[lc], dense[rc]
-            at = np.full(n, dense[0], dtype=np.int64)
-            for _ in range(size):
-                active = ~leaf[at]
-                if not active.any():
-                    break
-                x = matrix[rows, feature[at]] if names else np.full(n, np.nan)
-                go_left = ~np.isnan(x) & (x <= threshold[at])
-                at = np.where(active, np.where(go_left, left[at], right[at]), at)
-            total += tree.weight * value[at]
-        return total
+        terms = [tree.leaf_result(values, {nid: tree.weight * node[4] for nid, node in tree.nodes.items() if node[0] is None}) for tree in self.trees]
+        return reduce(Column.__add__, terms, F.lit(0.0)) if len(terms) != 1 else terms[0]
 
 
 def feature_values(c=F.col) -> dict[str, Column]:
@@ -234,31 +240,20 @@ def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-def with_margin(df: DataFrame, model: TreeEnsemble, margin_col: str = "margin") -> DataFrame:
-    """Append the model margin; inline for small ensembles, vectorised otherwise.
+def with_inputs(df: DataFrame, columns: Callable[[dict[str, Column]], dict[str, Column]]) -> DataFrame:
+    """Append the ``columns`` made from the model's inputs.
 
     The derived features are computed once into temporary columns, so each
     split compares a column instead of re-evaluating the feature arithmetic.
     """
-    if model.node_count <= INLINE_NODE_LIMIT:
-        derived = {name: expr for name, expr in feature_values().items() if name not in MODEL_FEATURES[:6]}
-        staged = df.withColumns({f"__feature_{name}": expr for name, expr in derived.items()})
-        values = {name: F.col(name) for name in MODEL_FEATURES[:6]}
-        values.update({name: F.col(f"__feature_{name}") for name in derived})
-        scored = staged.withColumn(margin_col, model.margin_column(values))
-        return scored.drop(*[f"__feature_{name}" for name in derived])
-    # Only the model's inputs travel to the Python worker, in Arrow batches.
-    features = model.features
-    values = feature_values()
-
-    @F.pandas_udf(T.DoubleType())
-    def walk(*series: pd.Series) -> pd.Series:
-        cols = {f: s.to_numpy(dtype="float64", na_value=np.nan) for f, s in zip(features, series)}
-        n = len(series[0]) if series else 0
-        return pd.Series(model.margin_numpy(cols, n))
-
-    inputs = [values[f].cast("double") for f in features] or [F.lit(None).cast("double")]
-    return df.withColumn(margin_col, walk(*inputs))
+    staged = {f"__feature_{name}": expr for name, expr in feature_columns().items()}
+    values = {name: F.col(name) for name in MODEL_FEATURES[:6]} | {name: F.col(f"__feature_{name}") for name in MODEL_FEATURES[6:]}
+    return df.withColumns(staged).withColumns(columns(values)).drop(*staged)
+
+
+def with_margin(df: DataFrame, model: TreeEnsemble, margin_col: str = "margin") -> DataFrame:
+    """Append the model margin."""
+    return with_inputs(df, lambda values: {margin_col: model.margin_column(values)})
 
 
 def with_probability(

@@ -36,6 +36,11 @@ def latest_day(spark: SparkSession, tables_dir: str) -> dt.date:
     return day
 
 
+def first_of_last_days(transfers: DataFrame, days: int) -> dt.date | None:
+    """The earliest of the last ``days`` drops present, where a split into earlier and later drops begins."""
+    return transfers.select("ds").distinct().orderBy(F.desc("ds")).limit(days).agg(F.min("ds")).first()[0]
+
+
 def read_bronze_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole bronze table with the declared types, values unchanged."""
     return bronze(spark, tables_dir)

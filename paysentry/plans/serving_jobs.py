@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paysentry.operators import boosting
 from paysentry.operators.trees import TreeEnsemble, load_ensemble, with_probability
 from paysentry.plans import daily_batch, request_jobs, stream_jobs, training_jobs
-from paysentry.plans.bronze_jobs import bronze
+from paysentry.plans.bronze_jobs import bronze, first_of_last_days
 from paysentry.plans.training_jobs import MODEL_NAME, SERVING_ALIAS
 from paysentry.session import new_work_dir, reliable_checkpoint, table_path
 from paysentry.sources.registry import ModelRegistry
@@ -61,7 +61,7 @@ def challenger_promotion(spark: SparkSession, tables_dir: str, registry_root: st
     work = new_work_dir(spark, "challenger")
     registry = ModelRegistry(spark, registry_root or f"{work}/registry", MODEL_NAME)
     transfers = bronze(spark, tables_dir)
-    first_test_day = transfers.select("ds").distinct().orderBy(F.desc("ds")).limit(TEST_DAYS).agg(F.min("ds")).first()[0]
+    first_test_day = first_of_last_days(transfers, TEST_DAYS)
     rows = boosting.training_rows(transfers)
     earlier, latest = rows.where(F.col("ds") < F.lit(first_test_day)), rows.where(F.col("ds") >= F.lit(first_test_day))
 

@@ -98,7 +98,7 @@ def test_top_receivers_rank_and_share(spark, tables):
 
 def test_model_loads_once_per_job(spark, tables):
     model = load_ensemble(spark.read.parquet(f"{tables}/model_trees.parquet"))
-    assert model.node_count <= 150 and len(model.trees) == 10
+    assert sum(len(tree.nodes) for tree in model.trees) <= 150 and len(model.trees) == 10
 
 
 def test_backfill_reports_rows_per_day(spark, tables, work):

@@ -8,10 +8,12 @@ import os
 import duckdb
 import pytest
 
+from paysentry.plans import account_jobs as A
 from paysentry.plans import bronze_jobs as B
 from paysentry.plans import daily_batch as D
 from paysentry.plans import training_jobs as T
 from paysentry.plans import metric_jobs as M
+from paysentry.plans import model_insight as I
 from paysentry.plans import request_jobs as R
 from paysentry.plans import risk_signals as RS
 from paysentry.plans import stream_jobs as J
@@ -40,6 +42,7 @@ BRONZE_CASES = [
     ("sender_velocity", RS.sender_velocity_job, RS.SENDER_VELOCITY_SQL),
     ("account_drains", RS.account_drains_job, RS.ACCOUNT_DRAINS_SQL),
     ("mule_chains", RS.mule_chains_job, RS.MULE_CHAINS_SQL),
+    ("account_history_features", A.account_history_features, A.ACCOUNT_HISTORY_FEATURES_SQL),
 ]
 
 MODEL_CASES = [
@@ -61,6 +64,8 @@ MODEL_CASES = [
     ("score_drift", M.score_drift_job, M.SCORE_DRIFT_SQL),
     ("daily_alert_rate", D.daily_alert_rate, D.DAILY_ALERT_RATE_SQL),
     ("top_alerted_receivers", D.top_alerted_receivers, D.TOP_ALERTED_RECEIVERS_SQL),
+    ("alert_explanations", I.alert_explanations, I.ALERT_EXPLANATIONS_SQL),
+    ("account_rings", A.account_rings, A.ACCOUNT_RINGS_SQL),
 ]
 
 

@@ -42,13 +42,23 @@ def test_compiled_trees_match_brute_force(spark, data_root, tables, folder):
         assert r.probability == pytest.approx(1 / (1 + math.exp(-expected)), abs=1e-15)
 
 
-def test_numpy_walk_equals_inline(spark, tables, monkeypatch):
+def test_walked_trees_equal_nested_ones(spark, tables, monkeypatch):
     model = T.load_ensemble(spark.read.parquet(f"{tables}/model_trees.parquet"))
     bronze = spark.read.parquet(f"{tables}/transfers.parquet").select(*BRONZE_COLUMNS)
-    inline = T.with_margin(bronze, model).select("margin").collect()
-    monkeypatch.setattr(T, "INLINE_NODE_LIMIT", 0)
-    walked = T.with_margin(bronze, model).select("margin").collect()
-    assert [r.margin for r in inline] == [r.margin for r in walked]
+    nested = T.with_margin(bronze, model).select("margin").collect()
+    monkeypatch.setattr(T, "NESTED_LEVELS", 0)
+    assert T.with_margin(bronze, model).select("margin").collect() == nested
+
+
+def test_a_large_model_is_scored_natively(spark, tables):
+    # A complete tree of 10,000 steps of amount: its leaf value is the number of thresholds below the amount.
+    tree = T.search_tree("amount", [i + 0.5 for i in range(10_000)])
+    bronze = spark.read.parquet(f"{tables}/transfers.parquet").select(*BRONZE_COLUMNS)
+    scored = T.with_margin(bronze, T.TreeEnsemble([tree]))
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+    for row in scored.select("amount", "margin").collect():
+        missing = row.amount is None or math.isnan(row.amount)
+        assert row.margin == (10_000 if missing else min(10_000, max(0, math.ceil(row.amount - 0.5))))
 
 
 def _tree(rows):
