@@ -20,12 +20,13 @@ from paysentry.functions.messages import encode, with_decoded
 from paysentry.operators.repeats import repeated_payloads
 from paysentry.operators.trees import TreeEnsemble
 from paysentry.plans.bronze_jobs import bronze, latest_day
-from paysentry.schema import MESSAGE_FIELDS
+from paysentry.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, MESSAGE_FIELDS
 from paysentry.session import new_work_dir, table_path
 from paysentry.sources import bronze as bronze_src
 from paysentry.sources import topic as topic_src
 from paysentry.sources.jdbc import JdbcTable, embedded_table
 from paysentry.streaming import alerts as S
+from paysentry.streaming.landing import start_landing
 
 DEFAULT_TOPIC = "transfers-live"
 
@@ -232,6 +233,18 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None
     return spark.read.parquet(f"{work}/quarantine").select(*S.QUARANTINE_COLUMNS)
 
 
+def topic_to_bronze(spark: SparkSession, tables_dir: str, work_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Land the topic as daily bronze drops, each transfer once, and return them.
+
+    Records that hold no transfer go to ``quarantine`` beside ``bronze`` in the
+    work folder. A second run with the same folder lands only what is new.
+    """
+    work = work_dir or new_work_dir(spark, "topic-to-bronze")
+    records = topic_src.read_records_stream(spark, folder=_topic_files(tables_dir), max_files_per_trigger=files_per_batch)
+    start_landing(records, f"{work}/bronze", f"{work}/quarantine", f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{work}/bronze").select(*BRONZE_COLUMNS)
+
+
 def stream_hourly_alert_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Records and alerts per hour of message time, kept as a complete, rewritten result table."""
     work = work_dir or new_work_dir(spark, "stream-hourly")

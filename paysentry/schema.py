@@ -98,6 +98,9 @@ BRONZE_SCHEMA = T.StructType(
 # The stream's fixed, all-nullable message schema.
 MESSAGE_SCHEMA = T.StructType([f for f in BRONZE_SCHEMA.fields if f.name in MESSAGE_FIELDS])
 
+# All that a message says about a transfer; ds is the day of a drop and belongs to none.
+TRANSFER_SCHEMA = T.StructType([f for f in BRONZE_SCHEMA.fields if f.name != "ds"])
+
 # Layout of a topic record, as a Kafka source delivers it.
 TOPIC_RECORD_SCHEMA = T.StructType(
     [

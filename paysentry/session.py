@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC days and hours, adaptive re-planning with
-# skew splitting, and the Arrow path for the few pandas steps.
+# skew splitting, the Arrow path for the few pandas steps, and streaming state
+# on disk instead of in memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
