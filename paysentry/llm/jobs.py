@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysentry.llm import decontamination, mixing, near_duplicates, pii, quality, repeated_text, secrets, sharding, token_files
+from paysentry.llm import decontamination, mixing, near_duplicates, packing, pii, quality, repeated_text, secrets, sharding, token_files
 from paysentry.session import table_path
 
 
@@ -39,9 +40,19 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_text.remove_repeated_strings(documents(spark, tables_dir))
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the token ids of every document lie in training sequences, with a checksum of each piece."""
+    pieces = packing.pack_documents(documents(spark, tables_dir), _tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as token ids with the tokenizer in ``TOKENIZER_DIR`` and summarise the files."""
-    return token_files.encode_corpus(documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.encode_corpus(documents(spark, tables_dir), _tokenizer_file())
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
