@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm import decontamination, mixing, near_duplicates, packing, pii, quality, repeated_text, secrets, sharding, token_files
+from paysentry.llm import decontamination, lexical_search, mixing, near_duplicates, packing, pii, quality, repeated_text, secrets, sharding, token_files
 from paysentry.session import table_path
 
 
@@ -30,6 +30,11 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_benchmark_passages(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by its terms."""
+    return lexical_search.rank_documents(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+
+
 def credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document."""
     return secrets.find_secrets(documents(spark, tables_dir))

@@ -58,11 +58,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, offsets - offsets[0]
 
 
-def word_bounds(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the offset of each text in words."""
+def word_bounds(body: np.ndarray, offsets: np.ndarray, separates: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the offset of each text in words.
+
+    ``separates`` tells for each of the 256 bytes whether it stands between words.
+    """
     space = np.empty(len(body) + 2, bool)
     space[0] = space[-1] = True
-    np.take(_IS_SPACE, body, out=space[1:-1])
+    np.take(separates, body, out=space[1:-1])
     before, after = space[:-2].copy(), space[2:].copy()
     inner = offsets[(offsets > 0) & (offsets < len(body))]
     before[inner] = True
