@@ -3,9 +3,9 @@
 Payloads can be tens of kilobytes, so they are not used as a shuffle key.
 Each payload is keyed by its SHA-256 digest and byte length; the grouping,
 counting and time range run over those narrow keys. Only the repeated groups,
-usually a few percent, are then joined back to fetch one copy of their text:
-by broadcast when their checked row count is small, by a shuffle join
-otherwise.
+usually a few percent, are then written and joined back to fetch one copy of
+their text. As their size is then known, Spark itself broadcasts a small table
+of groups and shuffles for a large one.
 """
 
 from __future__ import annotations
@@ -13,10 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.session import reliable_checkpoint
-
-# Largest number of repeated groups looked up by broadcast (about 64 bytes each).
-BROADCAST_GROUP_LIMIT = 2_000_000
+from paysentry.session import new_work_dir
 
 
 def payload_key(payload: Column) -> list[Column]:
@@ -29,7 +26,6 @@ def repeated_payloads(
     id_cols: list[str],
     time_col: str,
     min_copies: int = 2,
-    broadcast_limit: int = BROADCAST_GROUP_LIMIT,
     ids_unique: bool = False,
 ) -> DataFrame:
     """Groups of equal payloads held by at least ``min_copies`` distinct ids.
@@ -57,9 +53,9 @@ def repeated_payloads(
         )
         .where(F.col("copies") >= min_copies)
     )
-    # Materialise the (small) repeated groups in the checkpoint folder and size them.
-    groups = reliable_checkpoint(groups)
-    lookup = groups if groups.count() > broadcast_limit else F.broadcast(groups)
+    spark, folder = df.sparkSession, new_work_dir(df.sparkSession, "repeats")
+    groups.write.parquet(folder)
+    lookup = spark.read.schema(groups.schema).parquet(folder)
 
     texts = df.select(F.struct(*id_cols).alias("_id"), F.col(payload).alias("_payload"), *payload_key(F.col(payload)))
     joined = texts.join(

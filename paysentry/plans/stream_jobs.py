@@ -25,6 +25,7 @@ from paysentry.session import new_work_dir, table_path
 from paysentry.sources import bronze as bronze_src
 from paysentry.sources import topic as topic_src
 from paysentry.sources.jdbc import JdbcTable, embedded_table
+from paysentry.streaming import account_stream as H
 from paysentry.streaming import alerts as S
 from paysentry.streaming.landing import start_landing
 
@@ -125,7 +126,7 @@ def alerts_sql_append(spark: SparkSession, tables_dir: str, table: JdbcTable | N
     absent = {name: F.lit(None).cast(kind) for name, kind in (("partition", "int"), ("offset", "bigint"))}
     source = [F.lit(None).cast("bigint").alias(name) for name in ("query_id", "batch_id")]
     table.append(S.alert_rows(flagged.withColumns(absent), source))
-    return table.read(spark).select(*S.ALERT_COLUMNS)
+    return table.read(spark, split_by="step").select(*S.ALERT_COLUMNS)
 
 
 # -- streaming jobs ----------------------------------------------------------
@@ -199,7 +200,7 @@ def stream_alerts(spark: SparkSession, tables_dir: str, table: JdbcTable | None
     work = work_dir or new_work_dir(spark, "stream-alerts")
     table = table or embedded_table(f"alerts_{uuid.uuid4().hex[:12]}")
     _run_alert_service(spark, tables_dir, work, table)
-    return table.read(spark).select(*S.ALERT_COLUMNS)
+    return table.read(spark, split_by="topic_offset").select(*S.ALERT_COLUMNS)
 
 
 def stream_checkpoint_resume(
@@ -209,7 +210,7 @@ def stream_checkpoint_resume(
     work = work_dir or new_work_dir(spark, "stream-resume")
     table = table or embedded_table(f"alerts_{uuid.uuid4().hex[:12]}")
     _run_alert_service(spark, tables_dir, work, table, files=files, stop_after_batches=1)
-    return table.read(spark).select(*S.ALERT_COLUMNS)
+    return table.read(spark, split_by="topic_offset").select(*S.ALERT_COLUMNS)
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -245,6 +246,28 @@ def topic_to_bronze(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{work}/bronze").select(*BRONZE_COLUMNS)
 
 
+def stream_account_history(
+    spark: SparkSession,
+    tables_dir: str,
+    table: JdbcTable | None = None,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Every transfer of the topic, scored, with what both of its accounts did in the 24 hours before.
+
+    One streaming query lands the scored transfers and another stores the alerts
+    with both account names in the SQL table. Histories are taken over all that
+    has landed, so a late record also counts for transfers that came in before it.
+    """
+    work = work_dir or new_work_dir(spark, "stream-history")
+    table = table or embedded_table(f"alerts_{uuid.uuid4().hex[:12]}")
+    records = topic_src.read_records_stream(spark, folder=_topic_files(tables_dir), max_files_per_trigger=files_per_batch)
+    scored = H.scored_transfers(records, _model(spark, tables_dir))
+    for query in (H.start_transfers(scored, f"{work}/transfers", f"{work}/checkpoint/transfers"), H.start_alerts(scored, table, f"{work}/checkpoint/alerts")):
+        query.awaitTermination()
+    return H.with_history(spark.read.parquet(f"{work}/transfers"))
+
+
 def stream_hourly_alert_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Records and alerts per hour of message time, kept as a complete, rewritten result table."""
     work = work_dir or new_work_dir(spark, "stream-hourly")

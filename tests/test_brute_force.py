@@ -185,7 +185,11 @@ def test_repeated_payloads_same_with_and_without_broadcast(spark, tables):
 
     records = stream_jobs.topic_records(spark, tables).where(F.col("value").isNotNull() & (F.length("value") > 0))
     ids = ["topic", "partition", "offset"]
-    small = repeated_payloads(records, "value", ids, "timestamp")
-    large = repeated_payloads(records, "value", ids, "timestamp", broadcast_limit=0)
-    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
-    assert small.count() > 0
+    small = repeated_payloads(records, "value", ids, "timestamp").collect()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = repeated_payloads(records, "value", ids, "timestamp").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(map(repr, small)) == sorted(map(repr, large)) and small
