@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.operators import boosting
+from paysentry.operators import boosting, bootstrap
 from paysentry.operators.trees import TreeEnsemble, load_ensemble, with_probability
 from paysentry.plans import daily_batch, request_jobs, stream_jobs, training_jobs
 from paysentry.plans.bronze_jobs import bronze, first_of_last_days
@@ -52,6 +52,13 @@ def _flagged(version: int, path: str, scored: DataFrame, is_fraud: Column) -> Da
     return counts.select(F.lit(version).cast("int").alias("version"), F.lit(path).alias("path"), "scored", "flagged")
 
 
+def _train_and_test_rows(transfers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Labelled rows of earlier drops, and those of the latest ones."""
+    first_test_day = F.lit(first_of_last_days(transfers, TEST_DAYS))
+    rows = boosting.training_rows(transfers)
+    return rows.where(F.col("ds") < first_test_day), rows.where(F.col("ds") >= first_test_day)
+
+
 def challenger_promotion(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Train on earlier drops, test on the last seven, and let the new model serve only if it ranks fraud better.
 
@@ -61,9 +68,7 @@ def challenger_promotion(spark: SparkSession, tables_dir: str, registry_root: st
     work = new_work_dir(spark, "challenger")
     registry = ModelRegistry(spark, registry_root or f"{work}/registry", MODEL_NAME)
     transfers = bronze(spark, tables_dir)
-    first_test_day = first_of_last_days(transfers, TEST_DAYS)
-    rows = boosting.training_rows(transfers)
-    earlier, latest = rows.where(F.col("ds") < F.lit(first_test_day)), rows.where(F.col("ds") >= F.lit(first_test_day))
+    earlier, latest = _train_and_test_rows(transfers)
 
     stored = spark.read.parquet(table_path(tables_dir, "model_trees"))
     fitted = boosting.fit(earlier)
@@ -92,3 +97,15 @@ def challenger_promotion(spark: SparkSession, tables_dir: str, registry_root: st
             for name, table in metrics.items()
         ],
     )
+
+
+def promotion_confidence(spark: SparkSession, tables_dir: str, resamples: int = bootstrap.RESAMPLES) -> DataFrame:
+    """Whether a model retrained on earlier drops beats the stored one on the latest week by more than chance."""
+    earlier, latest = _train_and_test_rows(bronze(spark, tables_dir))
+    stored = spark.read.parquet(table_path(tables_dir, "model_trees"))
+    trained = boosting.export_trees(spark, boosting.fit(earlier), f"{new_work_dir(spark, 'confidence')}/classifier")
+    scored = latest
+    for name, trees in (("champion", stored), ("challenger", trained)):
+        scored = with_probability(scored, load_ensemble(trees), f"_{name}", name)
+    compared = bootstrap.compare_models(scored, "champion", "challenger", "isFraud", resamples)
+    return compared.withColumn("beyond_chance", (F.col("gap_low") > 0) | (F.col("gap_high") < 0))
