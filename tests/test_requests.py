@@ -91,3 +91,15 @@ def test_decision_days_are_utc_in_any_session_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == shifted
+
+
+def test_written_requests_and_rejects_match_the_contract(spark, tables):
+    from collections import Counter
+
+    from paysentry.plans.request_jobs import read_requests, request_reject_summary, validate_requests
+
+    checked = validate(read_requests(spark, tables)).collect()
+    written = validate_requests(spark, tables).collect()
+    assert sorted(map(repr, written)) == sorted(map(repr, checked))
+    fields = Counter(field for r in checked for field in r.bad_fields)
+    assert {r.field: r.rejected_requests for r in request_reject_summary(spark, tables).collect()} == fields

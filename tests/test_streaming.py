@@ -107,3 +107,28 @@ def test_parquet_alert_copy_matches_sql_table(spark, data_root, work):
     )
     in_lake = spark.read.schema(schema).parquet(f"{work}/alerts").select(*S.ALERT_COLUMNS)
     assert _sorted(in_sql.collect()) == _sorted(in_lake.collect())
+
+
+def test_preview_shows_ten_legitimate_rows_and_no_alert(spark, work):
+    """Made-up scored records: eleven legitimate ones, two alerts and one without a flag."""
+    flags = [False] * 11 + [True] * 2 + [None]
+    fields = "step int, type string, amount double, oldbalanceOrg double, newbalanceOrig double, oldbalanceDest double, newbalanceDest double"
+    rows = [(0, i, i, "TRANSFER", 1.0, 0.0, 0.0, 0.0, 0.0, 0.5, flag, None) for i, flag in enumerate(flags)]
+    scored = spark.createDataFrame(rows, f"partition int, offset long, {fields}, prediction_proba double, is_fraud_alert boolean, reason string")
+    scored.coalesce(1).write.parquet(f"{work}/scored")
+    shown = []
+    writer = S.AlertBatchWriter(None, preview=lambda rows, batch_id: shown.append(rows.collect()))
+    stream = spark.readStream.schema(scored.schema).parquet(f"{work}/scored").writeStream.foreachBatch(writer)
+    stream.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    (preview,) = shown
+    assert len(preview) == 10 and all(r.is_fraud_alert is False for r in preview)
+
+
+def test_bronze_survives_a_message_round_trip(spark, tables):
+    from paysentry.plans.bronze_jobs import bronze
+    from paysentry.schema import MESSAGE_FIELDS
+
+    back = stream_jobs.json_roundtrip(spark, tables)
+    assert back.where("corrupt").count() == 0
+    columns = [*MESSAGE_FIELDS, "ds"]
+    assert sorted(map(repr, back.select(columns).collect())) == sorted(map(repr, bronze(spark, tables).select(columns).collect()))
