@@ -57,6 +57,8 @@ _IBAN = _iban_pattern()
 
 # Characters before a span in which context words count.
 CONTEXT_CHARS = 40
+# So many matches are always longer than that, as none has fewer than 4 characters.
+CONTEXT_MATCHES = 10
 # A span of the kinds below is reported from this score on.
 MIN_SCORE = 0.6
 # Words that speak for each kind when they stand shortly before the span.
@@ -70,25 +72,57 @@ CONTEXT_WORDS = {
 }
 
 
-def _located(text: Column, values: Column, pattern: str) -> Column:
-    """The matched ``values`` as structs (start, end, value); positions in code points, end exclusive."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+def _pieces(text: Column, values: Column, pattern: str) -> Column:
+    """The text cut at a pattern's matches: each match with the gap before it, as lengths and ends of strings."""
+    pairs = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value")), 1, F.size(values))
 
-    def add(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
+    def piece(pair: Column) -> Column:
+        before = F.right(pair["gap"], F.lit(CONTEXT_CHARS))
+        return F.struct(
+            F.length(pair["gap"]).alias("gap"),
+            F.length(pair["value"]).alias("length"),
+            pair["value"].alias("value"),
+            before.alias("before"),
+            F.right(F.concat(before, pair["value"]), F.lit(CONTEXT_CHARS)).alias("tail"),
+        )
 
-    walked = F.aggregate(
-        F.slice(pairs, 1, F.size(values)),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        add,
-        lambda acc: acc["spans"],
-    )
     # Most texts hold no match of most kinds.
-    return F.when(F.size(values) > 0, walked).otherwise(empty)
+    empty = F.array().cast("array<struct<gap:int,length:int,value:string,before:string,tail:string>>")
+    return F.when(F.size(values) > 0, F.transform(pairs, piece)).otherwise(empty)
+
+
+def _located(pieces: Column) -> Column:
+    """The matches in order as structs (start, end, value, nr); positions in code points, end exclusive.
+
+    Adding to an array copies it. So positions are summed up in blocks of about
+    the square root of their number, and the blocks are joined at the end.
+    """
+    size = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+    spans = "array<struct<start:int,end:int,value:string,nr:int>>"
+
+    def add(acc: Column, piece: Column) -> Column:
+        start = acc["at"] + piece["gap"]
+        end = start + piece["length"]
+        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), acc["nr"].alias("nr"))
+        return F.struct(end.alias("at"), (acc["nr"] + 1).alias("nr"), F.array_append(acc["spans"], span).alias("spans"))
+
+    def add_block(acc: Column, first: Column) -> Column:
+        block = F.slice(pieces, first + 1, size)
+        length = F.aggregate(block, F.lit(0), lambda total, piece: total + piece["gap"] + piece["length"])
+        begin = F.struct(acc["at"].alias("at"), first.alias("nr"), F.array().cast(spans).alias("spans"))
+        located = F.aggregate(block, begin, add, lambda inner: inner["spans"])
+        return F.struct((acc["at"] + length).alias("at"), F.array_append(acc["blocks"], located).alias("blocks"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("blocks"))
+    walked = F.aggregate(F.sequence(F.lit(0), F.size(pieces) - 1, size), begin, add_block, lambda acc: F.flatten(acc["blocks"]))
+    return F.when(F.size(pieces) > 0, walked).otherwise(F.array().cast(spans))
+
+
+def _context(pieces: Column, nr: Column) -> Column:
+    """The last ``CONTEXT_CHARS`` characters before match ``nr``, which may reach back over earlier matches."""
+    earlier = F.slice(pieces, F.greatest(nr - CONTEXT_MATCHES, F.lit(0)) + 1, F.least(nr, F.lit(CONTEXT_MATCHES)))
+    tails = F.array_join(F.transform(earlier, lambda piece: piece["tail"]), "")
+    return F.right(F.concat(tails, F.get(pieces, nr)["before"]), F.lit(CONTEXT_CHARS))
 
 
 def _digits(value: Column) -> Column:
@@ -139,13 +173,13 @@ _RULES = {
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def _confirmed_spans(text: Column, rank: int, kind: str) -> Column:
+def _confirmed_spans(rank: int, kind: str) -> Column:
     """Spans of one kind that pass its confirmation, with their scores."""
-    pattern, confirm, score = _RULES[kind]
+    _, confirm, score = _RULES[kind]
+    pieces = F.col(f"_{kind}")
 
     def scored(m: Column) -> Column:
-        begin = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.substring(text, begin + 1, m["start"] - begin))
+        near = F.lower(_context(pieces, m["nr"]))
         bonus = F.when(near.rlike(rf"\b(?:{CONTEXT_WORDS[kind]})"), 0.2).otherwise(0.0)
         return F.struct(
             m["start"].alias("start"),
@@ -155,7 +189,7 @@ def _confirmed_spans(text: Column, rank: int, kind: str) -> Column:
             (F.lit(score) + bonus).alias("score"),
         )
 
-    spans = F.transform(F.filter(_located(text, F.col(f"_{kind}"), pattern), lambda m: confirm(m["value"])), scored)
+    spans = F.transform(F.filter(_located(pieces), lambda m: confirm(m["value"])), scored)
     return spans if kind in BASE_KINDS else F.filter(spans, lambda s: s["score"] >= MIN_SCORE)
 
 
@@ -177,8 +211,9 @@ def personal_data_spans(docs: DataFrame) -> DataFrame:
         text.alias("_text"),
         *[F.regexp_extract_all(text, F.lit(rule[0]), F.lit(0)).alias(f"_{kind}") for kind, rule in _RULES.items()],
     )
-    found = [_confirmed_spans(F.col("_text"), rank, kind) for rank, kind in enumerate(_RULES)]
-    return matched.select("doc_id", F.array_sort(F.concat(*found)).alias("_spans"))
+    cut = matched.select("doc_id", *[_pieces(F.col("_text"), F.col(f"_{kind}"), rule[0]).alias(f"_{kind}") for kind, rule in _RULES.items()])
+    found = [_confirmed_spans(rank, kind) for rank, kind in enumerate(_RULES)]
+    return cut.select("doc_id", F.array_sort(F.concat(*found)).alias("_spans"))
 
 
 def _listed(spans: Column) -> Column:
