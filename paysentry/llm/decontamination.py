@@ -14,10 +14,12 @@ every block is held against all documents.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ MAX_EDITS = 0.05
 REGION = 100
 # Benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
+# Pairs of document and item positions with the same q-gram that are held at once.
+SLICE_PAIRS = 2_000_000
 
 _BLANKS = np.arange(256, dtype=np.uint8)
 _BLANKS[list(ta.SPACE_BYTES)] = 32
@@ -51,21 +55,46 @@ def least_shared(length: np.ndarray) -> np.ndarray:
     return length + 1 - Q * (edit_budget(length) + 1)
 
 
-def _bands(text: np.ndarray, item: np.ndarray, diagonal: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """(text, item, first diagonal, band width) of the bands with enough shared q-grams for ``length``, given by item."""
-    # A passage's diagonals spread over at most the budget: one of two overlapping bands holds them all.
-    width, least = 2 * (edit_budget(length) + 1), least_shared(length)
-    found = []
-    for shift in (0, 1):
-        band = (diagonal + shift * (width[item] // 2)) // width[item]
-        keys = np.stack([text, item, band])
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        new = np.flatnonzero(np.append(True, (np.diff(keys, axis=1) != 0).any(axis=0))) if len(order) else order
-        shared = np.diff(np.append(new, len(order)))
-        text_, item_, band_ = keys[:, new[shared >= least[keys[1, new]]]]
-        found.append(np.stack([text_, item_, band_ * width[item_] - shift * (width[item_] // 2), width[item_]]))
-    return np.concatenate(found, axis=1)
+def _grouped(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct columns of ``keys`` with the sums of their ``counts``."""
+    order = np.lexsort(keys[::-1])
+    keys = keys[:, order]
+    new = np.flatnonzero(np.append(True, (np.diff(keys, axis=1) != 0).any(axis=0))) if len(order) else order
+    return keys[:, new], np.add.reduceat(counts[order], new) if len(order) else counts
+
+
+class BandCounts:
+    """Shared q-grams of each text and item by band of diagonals, added up in slices.
+
+    ``length`` is that of the item or region to be found, by item. A passage's
+    diagonals spread over at most the edit budget, so one of two overlapping bands
+    holds them all. A q-gram of the item counts once in a band, however often the
+    text repeats it there; only at the border of two slices it can count twice.
+    """
+
+    def __init__(self, length: np.ndarray):
+        self._least = least_shared(length)
+        self._width = 2 * (edit_budget(length) + 1)
+        self._found: tuple[list, list] = ([], [])
+
+    def add(self, text: np.ndarray, item: np.ndarray, diagonal: np.ndarray, before: np.ndarray) -> None:
+        """``before`` is the diagonal on which the text last had the same q-gram."""
+        width = self._width[item]
+        for shift, found in enumerate(self._found):
+            band = (diagonal + shift * (width // 2)) // width
+            new = band != (before + shift * (width // 2)) // width
+            found.append(_grouped(np.stack([text[new], item[new], band[new]]), np.ones(int(new.sum()), np.int64)))
+
+    def candidates(self) -> np.ndarray:
+        """(text, item, first diagonal, band width) of the bands with enough shared q-grams."""
+        bands = [np.empty((4, 0), np.int64)]
+        for shift, found in enumerate(self._found):
+            if found:
+                (text, item, band), shared = _grouped(*(np.concatenate(parts, axis=-1) for parts in zip(*found)))
+                width = self._width[item]
+                enough = shared >= self._least[item]
+                bands.append(np.stack([text, item, band * width - shift * (width // 2), width])[:, enough])
+        return np.concatenate(bands, axis=1)
 
 
 def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +105,13 @@ def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ItemBlock:
-    """Benchmark items and the positions of their q-grams, sorted by hash."""
+    """Benchmark items and their q-grams, sorted by hash: the item of each and its position there."""
 
     ids: list[int]
     body: np.ndarray
     offsets: np.ndarray
     grams: np.ndarray
+    items: np.ndarray
     places: np.ndarray
     known: np.ndarray
 
@@ -96,7 +126,8 @@ class ItemBlock:
         order = np.argsort(grams, kind="stable")
         known = np.zeros(1 << _FILTER_BITS, bool)
         known[grams >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(ids, body, offsets, grams[order], starts[order], known)
+        items = np.searchsorted(offsets, starts[order], side="right") - 1
+        return cls(ids, body, offsets, grams[order], items, starts[order] - offsets[items], known)
 
     def candidates(self, body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bands that may hold a whole item, and bands that may hold a region of a longer one."""
@@ -104,16 +135,44 @@ class ItemBlock:
         at = np.flatnonzero(self.known[grams >> np.uint64(64 - _FILTER_BITS)])
         first = np.searchsorted(self.grams, grams[at], side="left")
         count = np.searchsorted(self.grams, grams[at], side="right") - first
+        at, first, count = at[count > 0], first[count > 0], count[count > 0]
         text = np.searchsorted(offsets, at, side="right") - 1
-        # One row per document position and item position that share a q-gram.
-        row = np.repeat(np.arange(len(at)), count)
-        place = self.places[np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + first[row]]
-        item = np.searchsorted(self.offsets, place, side="right") - 1
-        diagonal = (at[row] - offsets[text[row]]) - (place - self.offsets[item])
+        at_text = at - offsets[text]
+        # Where the same text had the same q-gram before, or far away if it had not.
+        order = np.lexsort((at, grams[at], text))
+        again = (np.diff(text[order]) == 0) & (np.diff(grams[at][order].view(np.int64)) == 0)
+        before = np.full(len(at), -(1 << 40))
+        before[order[1:][again]] = at_text[order[:-1][again]]
         length = np.diff(self.offsets)
-        longer = length[item] > REGION
-        whole = _bands(text[row], item, diagonal, length)
-        return whole, _bands(text[row][longer], item[longer], diagonal[longer], np.full(len(length), REGION))
+        whole, regions = BandCounts(length), BandCounts(np.full(len(length), REGION))
+        ends = np.cumsum(count)
+        low = 0
+        while low < len(at):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + SLICE_PAIRS, side="right")))
+            # One row per document position and item position that share a q-gram.
+            row = np.repeat(np.arange(low, high), count[low:high])
+            gram = np.arange(len(row)) - (ends[row] - count[row] - (ends[low] - count[low])) + first[row]
+            item, in_item = self.items[gram], self.places[gram]
+            columns = text[row], item, at_text[row] - in_item, before[row] - in_item
+            whole.add(*columns)
+            longer = length[item] > REGION
+            regions.add(*(column[longer] for column in columns))
+            low = high
+        return whole.candidates(), regions.candidates()
+
+
+class Found:
+    """Stretches of one text that hold whole items, for looking up whether one of them reaches far enough."""
+
+    def __init__(self, stretches: list[tuple[int, int]]):
+        stretches = sorted(stretches)
+        self._starts = [start for start, _ in stretches]
+        self._ends = list(accumulate((end for _, end in stretches), max))
+
+    def reach(self, start: int) -> int:
+        """The furthest end of those that start at or before ``start``; -1 if there is none."""
+        number = bisect_right(self._starts, start)
+        return self._ends[number - 1] if number else -1
 
 
 def align_in_band(item: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, int, int]:
@@ -165,6 +224,9 @@ class Stretch:
     def overlaps(self, other: Stretch) -> bool:
         return max(self.start, other.start) < min(self.end, other.end) and max(self.item_start, other.item_start) < min(self.item_end, other.item_end)
 
+    def moved(self, by: int) -> Stretch:
+        return Stretch(self.item_start, self.item_end, self.start + by, self.end + by, self.first + by, self.last + by)
+
     def joined(self, other: Stretch) -> Stretch:
         return Stretch(
             min(self.item_start, other.item_start),
@@ -209,6 +271,22 @@ def stretches_in_band(item: np.ndarray, text: np.ndarray, first: int, width: int
     return found
 
 
+@lru_cache(maxsize=8192)
+def _aligned(item: bytes, window: bytes, first: int, width: int) -> tuple[int, int, int]:
+    return align_in_band(np.frombuffer(item, np.uint8), np.frombuffer(window, np.uint8), first, width)
+
+
+@lru_cache(maxsize=8192)
+def _stretches(item: bytes, window: bytes, first: int, width: int) -> list[Stretch]:
+    return stretches_in_band(np.frombuffer(item, np.uint8), np.frombuffer(window, np.uint8), first, width)
+
+
+def _window(item: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, tuple[bytes, bytes, int, int]]:
+    """The part of ``text`` that a band can reach and where it begins, so that a repetitive text is aligned only once."""
+    begin = max(0, first)
+    return begin, (item.tobytes(), text[begin : max(begin, first + len(item) + width - 1)].tobytes(), first - begin, width)
+
+
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int64())])
 _DDL = "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint"
 
@@ -220,18 +298,24 @@ def _passages(block: ItemBlock, body: np.ndarray, offsets: np.ndarray) -> Iterat
     complete = defaultdict(list)
     for text, item, first, width in whole:
         wanted, document = block.item(item), body[offsets[text] : offsets[text + 1]]
-        edits, start, end = align_in_band(wanted, document, first, width)
+        begin, window = _window(wanted, document, first, width)
+        edits, start, end = _aligned(*window)
         if edits <= budget[item]:
+            start, end = begin + start, begin + end
             complete[text, item].append((start, end))
             yield text, item, start, end, edits
+    known = {key: Found(stretches) for key, stretches in complete.items()}
     parts = defaultdict(list)
     for text, item, first, width in partial:
         wanted, document = block.item(item), body[offsets[text] : offsets[text + 1]]
+        items = known.get((text, item), Found([]))
         # Beside a whole item, the band has no room for another region.
-        if any(start - first < REGION - width and first + width + len(wanted) - end < REGION - width for start, end in complete[text, item]):
+        if items.reach(first + REGION - width - 1) > first + 2 * width + len(wanted) - REGION:
             continue
-        for stretch in stretches_in_band(wanted, document, first, width):
-            if any(start <= stretch.start and stretch.end <= end for start, end in complete[text, item]):
+        begin, window = _window(wanted, document, first, width)
+        for found in _stretches(*window):
+            stretch = found.moved(begin)
+            if items.reach(stretch.start) >= stretch.end:
                 continue
             # Neighbouring bands can each see a piece of one passage.
             apart = []
@@ -253,11 +337,13 @@ def _search(block: ItemBlock):
         for piece in ta.pieces(batches):
             body, offsets = folded(piece.column("text"))
             doc_ids = piece.column("doc_id").to_pylist()
+            # Whole characters before each byte: every first byte so far, less one inside a character.
+            inside = np.append((body & 0xC0) == 0x80, False)
+            chars = np.append(0, np.cumsum(~inside[:-1])) - inside
             found = {}
             for text, item, start, end, edits in _passages(block, body, offsets):
-                document = body[offsets[text] : offsets[text + 1]]
                 # The two bands of one passage report it twice.
-                place = [len(document[:at].tobytes().decode("utf-8", "ignore")) for at in (start, end)]
+                place = [int(chars[offsets[text] + at] - chars[offsets[text]]) for at in (start, end)]
                 found[text, item, place[0]] = [doc_ids[text], block.ids[item], *place, edits]
             rows = list(found.values())
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in range(5)], schema=_SCHEMA)

@@ -65,6 +65,21 @@ def test_regions_equal_full_edit_distance():
     assert outcomes == {True, False}
 
 
+def test_repetitive_texts_and_slices_change_nothing(spark, monkeypatch):
+    # Made-up items: one that repeats itself, and one with a long indent.
+    items = [(1, "ha " * 60), (2, "def made_up(x):\n" + " " * 40 + "return x + 1 if x else 2  # and words that follow the indent for a while")]
+    texts = ["ha " * 2000, " " * 300_000, "é " + "ha " * 59 + "hé " + items[1][1] + " " * 500, "ho " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = sorted(map(tuple, decontamination.find_benchmark_passages(docs, benchmark).collect()))
+    assert {(doc_id, item_id) for doc_id, item_id, *_ in found} == {(0, 1), (2, 1), (2, 2)}
+    covered = {at for doc_id, _, start, end, _ in found if doc_id == 0 for at in range(start, end)}
+    assert len(covered) >= 5999
+    assert (2, 2, 2 + 180, 2 + 180 + len(items[1][1]), 0) in found
+    monkeypatch.setattr(decontamination, "SLICE_PAIRS", 1000)
+    assert sorted(map(tuple, decontamination.find_benchmark_passages(docs.where("doc_id != 1"), benchmark).collect())) == found
+
+
 def test_alignment_equals_full_edit_distance():
     rng = np.random.default_rng(5)
     for _ in range(60):
