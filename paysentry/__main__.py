@@ -38,6 +38,12 @@ JOBS = {
     "stream-alerts": ("stream_jobs", "stream_alerts"),
     "receiver-fan-in": ("risk_signals", "receiver_fan_in_job"),
     "mule-chains": ("risk_signals", "mule_chains_job"),
+    "account-history": ("account_jobs", "account_history_features"),
+    "account-rings": ("account_jobs", "account_rings"),
+    "money-trails": ("account_jobs", "money_trails"),
+    "alert-explanations": ("model_insight", "alert_explanations"),
+    "input-skew": ("model_insight", "input_skew"),
+    "topic-to-bronze": ("stream_jobs", "topic_to_bronze"),
 }
 
 
