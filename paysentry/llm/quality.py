@@ -29,12 +29,19 @@ _SYMBOL = np.isin(_BYTES, list(b"#*$%&|<>"))
 _SHOUT = np.isin(_BYTES, list(b"!?"))
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 
-# measure -> smallest distance above the group's median that counts as unusual.
-# A group whose documents hardly vary would otherwise reject harmless ones.
-MARGINS = {"symbol_rate": 0.15, "dup_line_rate": 0.5, "stutter_rate": 0.3, "upper_rate": 0.3, "shout_rate": 0.3}
-# The limit lies this many times the distance between median and lower quartile above the median.
-# Looking only at the lower half keeps the limit steady when up to half of a group is junk.
-SPREAD = 6.0
+# measure -> what it counts per, and how far above its group's limit chance may carry a text of one such unit.
+# The mean over n units scatters by 1/sqrt(n), so the allowance shrinks with the text's length.
+ALLOWANCES = {
+    "symbol_rate": ("n_words", 1.0),
+    "dup_line_rate": ("n_lines", 1.0),
+    "stutter_rate": ("n_words", 1.0),
+    "upper_rate": ("n_words", 1.0),
+    "shout_rate": ("n_words", 1.0),
+    "word_length": ("n_words", 6.0),
+}
+# The limit lies this many times the distance between the quartiles above the upper quartile: the
+# usual fence for far outliers, steady while less than a quarter of a group is junk.
+SPREAD = 3.0
 # Relative rank error is about 1.7 / SKETCH_K.
 SKETCH_K = 200
 
@@ -124,26 +131,28 @@ def measures(docs: DataFrame) -> DataFrame:
             "stutter_rate": rate("n_stutters", "n_words"),
             "upper_rate": rate("n_upper", "word_chars"),
             "shout_rate": rate("n_shouts", "n_words"),
+            "word_length": rate("word_chars", "n_words"),
         }
     )
 
 
 def group_limits(measured: DataFrame) -> DataFrame:
     """Upper limit of every measure per language and source, from merged quantile sketches."""
-    sketched = measured.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(name, SKETCH_K).alias(name) for name in MARGINS])
+    sketched = measured.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(name, SKETCH_K).alias(name) for name in ALLOWANCES])
 
     def limit(name: str) -> Column:
-        low, middle = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5))
-        return middle + F.greatest(SPREAD * (middle - low), F.lit(MARGINS[name]))
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        return high + SPREAD * (high - low)
 
-    return sketched.select("lang", "source", *[limit(name).alias(f"max_{name}") for name in MARGINS])
+    return sketched.select("lang", "source", *[limit(name).alias(f"max_{name}") for name in ALLOWANCES])
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Per document: its counts, whether it fails the fixed floor, and whether it is kept.
 
     ``kept`` is false below the floor or when any measure exceeds the limit of
-    the document's language and source. A null language or source is a group of
+    the document's language and source by more than chance allows a text of its
+    length. The measures and these limits (``max_...``) are returned too. A null language or source is a group of
     its own; a null text has no words and fails; repeated rows count each time.
     """
     # Both the limits and the verdicts need the counts: read the texts once and keep the narrow rows.
@@ -152,8 +161,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     unusual = F.lit(False)
-    for name in MARGINS:
-        unusual = unusual | (F.col(name) > F.col(f"max_{name}"))
+    for name, (unit, allowance) in ALLOWANCES.items():
+        chance = allowance / F.sqrt(F.greatest(F.col(unit), F.lit(1)))
+        unusual = unusual | (F.col(name) > F.col(f"max_{name}") + chance)
     return measured.join(limits, same_group, "left").select(
         "doc_id",
         "n_words",
@@ -163,5 +173,6 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & ~F.coalesce(unusual, F.lit(False))).alias("kept"),
-        *MARGINS,
+        *ALLOWANCES,
+        *[f"max_{name}" for name in ALLOWANCES],
     )
