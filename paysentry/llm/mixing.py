@@ -3,8 +3,8 @@
 A source that should give ``f`` times its words takes every document ``f``
 times. The fraction of a copy that remains is rounded by pairing documents: one
 document hands words to the next until one of the two has a whole number of
-copies. Words are only moved, never lost, so a source's total stays at its
-target. Each block of documents leaves at most one fraction over; these are
+copies. Chance decides which, so that every document keeps its expected copies.
+Words are only moved, never lost, so a source's total stays at its target. Each block of documents leaves at most one fraction over; these are
 paired again, block by block, up a tree.
 """
 
@@ -24,6 +24,9 @@ from paysentry.session import reliable_checkpoint
 BLOCK_ROWS = 20_000
 BRANCHES = 64
 
+# Fractions this close to 0 or 1 are whole.
+EXACT = 1e-9
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -53,34 +56,60 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], max_copies: int) ->
     return shared.select("source", "source_size", target.alias("target"))
 
 
-def _round_block(size: np.ndarray, part: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, int]:
+def _settled(part: np.ndarray) -> np.ndarray:
+    """``part`` with what rounding errors keep from 0 or 1 put there."""
+    return np.where(part < EXACT, 0.0, np.where(part > 1 - EXACT, 1.0, part))
+
+
+def _partners(size: np.ndarray, part: np.ndarray, row: int) -> np.ndarray | None:
+    """Words that each document after ``row`` moves for every copy of it, enough for a whole copy; None if they have too few."""
+    chance, reach = part[row], 16
+    while True:
+        after = slice(row + 1, row + 1 + reach)
+        # A partner must be able to give its share if ``row`` is taken, and to take it if not.
+        room = np.minimum(part[after] / (1 - chance), (1 - part[after]) / chance) * size[after]
+        filled = np.minimum(np.cumsum(room), size[row])
+        if len(filled) and filled[-1] == size[row]:
+            return np.diff(filled, prepend=0.0)
+        if row + 1 + reach >= len(part):
+            return None
+        reach *= 4
+
+
+def round_block(size: np.ndarray, part: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, int]:
     """Round fractions ``part`` of documents of ``size`` words to 0 or 1; returns them and the row left over, or -1.
 
-    Large documents come first, so that the words a decision on one of them
-    moves find room in the smaller ones after it.
+    One draw decides each pairing, with odds under which both sides keep their
+    expected copies. Large documents should come first: one of them is paired
+    with as many of the smaller ones after it as a whole copy takes, so that
+    what is left over at the end is small.
     """
-    part = part.copy()
-    held = -1
-    for row in range(len(part)):
-        if not 0 < part[row] < 1:
+    part = _settled(part)
+    # Documents without words have no fraction to round.
+    size = np.maximum(size, 1.0)
+    row = 0
+    while row < len(part):
+        chance = part[row]
+        if not 0 < chance < 1:
+            row += 1
             continue
-        if held < 0:
-            held, up = row, draws[row] < part[row]
+        moved = _partners(size, part, row)
+        if moved is not None:
+            taken = random.random() < chance
+            after = slice(row + 1, row + 1 + len(moved))
+            part[after] = _settled(part[after] - (1 - chance if taken else -chance) * moved / size[after])
+            part[row] = float(taken)
             continue
-        # Words that bring the held document to a whole copy, and those the next one can give or take.
-        wanted = (1 - part[held] if up else part[held]) * size[held]
-        room = (part[row] if up else 1 - part[row]) * size[row]
-        sign = 1 if up else -1
-        if wanted > room:
-            part[held] += sign * room / size[held]
-            part[row] = 0.0 if up else 1.0
-        else:
-            part[row] -= sign * wanted / size[row]
-            part[held] = 1.0 if up else 0.0
-            held, up = (row, draws[row] < part[row]) if 1e-9 < part[row] < 1 - 1e-9 else (-1, up)
-            if held < 0:
-                part[row] = round(part[row])
-    return part, held
+        still_open = np.flatnonzero((part[row + 1 :] > 0) & (part[row + 1 :] < 1))
+        if not len(still_open):
+            return part, row
+        pair = np.array([row, row + 1 + still_open[0]])
+        words, room = part[pair] * size[pair], (1 - part[pair]) * size[pair]
+        # Words that can move to the first of the two, and to the second.
+        gain, loss = min(room[0], words[1]), min(words[0], room[1])
+        change = gain if random.random() * (gain + loss) < loss else -loss
+        part[pair] = _settled(part[pair] + np.array([change, -change]) / size[pair])
+    return part, -1
 
 
 def _rounding(seed: int, last: bool):
@@ -88,10 +117,10 @@ def _rounding(seed: int, last: bool):
         rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending")])
         block = f"{seed}/{rows['source'][0].as_py()}/{rows['_block'][0].as_py()}"
         size = rows["size"].to_numpy().astype(float)
-        draws = np.random.default_rng(crc32(block.encode("utf-8", "replace"))).random(len(rows))
-        part, held = _round_block(size, rows["_part"].to_numpy(), draws)
+        random = np.random.default_rng(crc32(block.encode("utf-8", "replace")))
+        part, held = round_block(size, rows["_part"].to_numpy(), random)
         if held >= 0 and last:
-            part[held] = float(part[held] >= 0.5)
+            part[held] = float(random.random() < part[held])
         return rows.set_column(rows.column_names.index("_part"), "_part", pa.array(part))
 
     return apply
@@ -102,8 +131,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_copies:
 
     Returns doc_id, size, source_size, target, taken and copies. The result
     depends only on the rows, the weights and the seed. A null source is a
-    source of its own, last in order; a null or empty text has size 0 and is
-    taken as it is; repeated rows are documents of their own.
+    source of its own, last in order; a null or empty text has size 0 and gets
+    the whole copies of its source's share alone, so none if the source gives
+    less than it has; repeated rows are documents of their own.
     """
     sizes = docs.select(
         F.col("doc_id").cast("bigint"),
