@@ -38,9 +38,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the source mix takes it, which may be never."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), "doc_id")
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
+    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    # The document travels as one value, so that none of its columns can clash.
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("document")).join(copies.where("copies > 0"), "doc_id")
+    return whole.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
