@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysentry.functions import decisions as D
+from paysentry.functions.features import with_balance_features
 from paysentry.functions.request_contract import with_checked_fields
-from paysentry.operators.repeats import repeated_payloads
+from paysentry.operators.repeats import payload_key, repeated_payloads
 from paysentry.operators.trees import TreeEnsemble, with_probability
-from paysentry.schema import MESSAGE_FIELDS
+from paysentry.schema import MESSAGE_FIELDS, MODEL_FEATURES
 from paysentry.session import new_work_dir, table_path
 from paysentry.sources.lake import write_split
 
@@ -150,6 +151,51 @@ def decision_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def labelled_requests(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Training rows from valid ``requests`` whose transfer was reported as fraud or not.
+
+    Requests with the same body are retries about one transfer, so a report on
+    any of them counts for all. The latest report gives the label, and fraud
+    wins between equally late ones. Returns the transfer's smallest request_id,
+    the model's features, isFraud and labelled_at. Transfers with a NaN amount
+    or balance are left out, as in training on bronze rows.
+    """
+    inputs = [name for name in MESSAGE_FIELDS if name != "type"]
+    keyed = requests.select("request_id", "body", *payload_key(F.col("body")))
+    checked = with_checked_fields(keyed, "body").withColumn("valid", F.size("bad_fields") == 0)
+    # NaN is greater than any number, so it wins if present.
+    usable = ~F.isnan(F.greatest(*[name for name in inputs if name != "step"]))
+    latest = (
+        reports.where(F.col("is_fraud").isin(0, 1))
+        .groupBy("request_id")
+        .agg(F.max(F.struct("reported_at", "is_fraud")).alias("report"))
+    )
+    transfers = (
+        checked.select("request_id", "_digest", "_bytes", "valid", *inputs)
+        .join(latest, "request_id", "left")
+        .groupBy("_digest", "_bytes")
+        # Equal bodies have equal fields. Filters come after the grouping, so that they read
+        # the parsed fields and do not parse the bodies again.
+        .agg(
+            F.min("request_id").alias("request_id"),
+            F.max("report").alias("report"),
+            *[F.any_value(name).alias(name) for name in ["valid", *inputs]],
+        )
+        .where(F.col("valid") & usable & F.col("report").isNotNull())
+    )
+    return with_balance_features(transfers).select(
+        "request_id",
+        *MODEL_FEATURES,
+        F.col("report.is_fraud").cast("int").alias("isFraud"),
+        F.col("report.reported_at").alias("labelled_at"),
+    )
+
+
+def feedback_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decided requests with a confirmed outcome as labelled rows for the next training."""
+    return labelled_requests(read_requests(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "decision_outcomes")))
+
+
 def request_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical bodies sent under two or more request ids, with their id and time range."""
     requests = read_requests(spark, tables_dir).where(F.col("body").isNotNull())

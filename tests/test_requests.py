@@ -1,3 +1,5 @@
+import pytest
+
 from paysentry.plans.request_jobs import decide, validate
 from paysentry.operators.trees import load_ensemble
 
@@ -103,3 +105,46 @@ def test_written_requests_and_rejects_match_the_contract(spark, tables):
     assert sorted(map(repr, written)) == sorted(map(repr, checked))
     fields = Counter(field for r in checked for field in r.bad_fields)
     assert {r.field: r.rejected_requests for r in request_reject_summary(spark, tables).collect()} == fields
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feedback_rows_match_brute_force(spark, data_root, folder):
+    import math
+
+    from paysentry.plans.request_jobs import feedback_training_rows, read_requests
+
+    tables = f"{data_root}/{folder}"
+    bodies = {r.request_id: r.body for r in read_requests(spark, tables).collect()}
+    typed = {r.request_id: r for r in validate(read_requests(spark, tables)).collect() if r.valid}
+    reports = [r for r in spark.read.parquet(f"{tables}/decision_outcomes.parquet").collect() if r.is_fraud in (0, 1)]
+    ids, latest = {}, {}
+    for request_id in typed:
+        ids.setdefault(bodies[request_id], []).append(request_id)
+    for r in reports:
+        if r.request_id in typed:
+            body = bodies[r.request_id]
+            latest[body] = max(latest.get(body, (r.reported_at, r.is_fraud)), (r.reported_at, r.is_fraud))
+    expected = {}
+    for body, (reported_at, label) in latest.items():
+        row = typed[ids[body][0]]
+        money = (row.amount, row.oldbalanceOrg, row.newbalanceOrig, row.oldbalanceDest, row.newbalanceDest)
+        if not any(map(math.isnan, money)):
+            error = row.newbalanceOrig + row.amount - row.oldbalanceOrg
+            expected[min(ids[body])] = (row.step, *money, error, label, reported_at)
+    got = feedback_training_rows(spark, tables).collect()
+    assert len(got) == len(expected) > 0
+    assert {r.request_id: (*r[1:8], r.isFraud, r.labelled_at) for r in got} == expected
+
+
+def test_a_late_report_on_a_retry_relabels_its_transfer(spark):
+    from paysentry.plans.request_jobs import labelled_requests
+
+    # Invented requests: 1 and 2 are retries, 3 is another transfer, 4 is never reported.
+    requests = spark.createDataFrame(
+        [(2, body()), (1, body()), (1, body()), (3, body(type_='"PAYMENT"')), (4, body(type_='"DEBIT"'))], "request_id long, body string"
+    )
+    reports = [(2, "2026-04-03", 1), (1, "2026-04-02", 0), (3, "2026-04-02", 0), (3, "2026-04-02", 1), (3, "2026-04-09", None), (9, "2026-04-02", 1)]
+    outcomes = spark.createDataFrame(reports, "request_id long, reported_at string, is_fraud int")
+    got = labelled_requests(requests, outcomes.union(outcomes)).collect()
+    assert {(r.request_id, r.isFraud, r.labelled_at) for r in got} == {(1, 1, "2026-04-03"), (3, 1, "2026-04-02")}
+    assert len(got) == 2
